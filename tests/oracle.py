@@ -45,12 +45,12 @@ def _norm(v):
         return v.replace(tzinfo=None).isoformat(sep=" ")
     if isinstance(v, (datetime.date, datetime.time)):
         return v.isoformat()
+    if hasattr(v, "asDict"):
+        return tuple(sorted((k, _norm(x)) for k, x in v.asDict().items()))
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if isinstance(v, dict):
         return tuple(sorted((k, _norm(x)) for k, x in v.items()))
-    if hasattr(v, "asDict"):
-        return tuple(_norm(x) for x in v)
     return v
 
 
@@ -60,7 +60,7 @@ def normalized(rows):
 
 
 def spark_rows(df):
-    return [tuple(r) for r in df.collect()]
+    return [tuple(r[i] for i in range(len(r))) for r in df.collect()]
 
 
 def assert_same(df, folder: str, sql: str):
