@@ -19,7 +19,7 @@ def plain_number_text(c: Column) -> Column:
     zeros are dropped; ``1.0`` keeps one zero.  NaN and infinities have no decimal form and
     become null.
     """
-    as_decimal = F.try_cast(c.cast("double"), "decimal(38,10)")
+    as_decimal = c.cast("double").try_cast("decimal(38,10)")
     text = F.regexp_replace(as_decimal.cast("string"), "0+$", "")
     text = F.when(text.endswith("."), F.concat(text, F.lit("0"))).otherwise(text)
     return F.when(F.isnan(c) | c.isNull(), F.lit(None).cast("string")).otherwise(text)

@@ -41,3 +41,17 @@ def new_output_path(spark: SparkSession, name: str) -> str:
     """A path, not yet created, for one run's output under the shared folder."""
     root = shared_root(spark).rstrip("/")
     return f"{root}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def filesystem_uri(path: str) -> str:
+    """A path as a full URI that ``pyarrow.fs.FileSystem.from_uri`` accepts.
+
+    Spark writes local paths as ``file:/x``; plain paths are taken as local.
+    """
+    import os
+
+    if path.startswith("file:") and not path.startswith("file://"):
+        return "file://" + path[len("file:"):]
+    if "://" in path:
+        return path
+    return "file://" + os.path.abspath(path)
