@@ -81,8 +81,11 @@ def _quoted(name: str) -> str:
 
 
 def json_record(members) -> Column:
-    """One compact JSON object from ``(key, column, type)`` members, keys in code point order."""
-    members = list(members)
+    """One compact JSON object from ``(key, column, type)`` members, keys in code point order.
+
+    A type may be a ``DataType`` or its DDL text.
+    """
+    members = [(n, c, T.DataType.fromDDL(t) if isinstance(t, str) else t) for n, c, t in members]
     names = [m[0] for m in members]
     if len(set(names)) != len(names):
         raise ValueError(f"repeated JSON keys: {sorted(n for n in set(names) if names.count(n) > 1)}")

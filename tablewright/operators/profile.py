@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 
 from tablewright.functions.names import col, column_subsets, combination_label
 from tablewright.functions.values import countable
+from tablewright.plans.partitioning import spread
 
 PROFILE_SCHEMA = "column_name string, distinct_count bigint, total_count bigint"
 COMBINATION_SCHEMA = "position int, size int, combination_name string, distinct_count bigint"
@@ -45,7 +46,7 @@ def column_counts(df: DataFrame, columns: Sequence[str] | None = None) -> DataFr
     values = _countable_columns(df, columns)
     aggs = [F.count(F.lit(1)).alias("_total")]
     aggs += [F.count_distinct(c).alias(f"_d{i}") for i, c in enumerate(values.values())]
-    one_row = df.agg(*aggs)
+    one_row = spread(df).agg(*aggs)
     rows = F.array(
         *[
             F.struct(
@@ -66,7 +67,7 @@ def column_counts_by(df: DataFrame, group_by: Sequence[str], columns: Sequence[s
     values = _countable_columns(df, names)
     aggs = [F.count(F.lit(1)).alias("_total")]
     aggs += [F.count_distinct(c).alias(f"_d{i}") for i, c in enumerate(values.values())]
-    grouped = df.groupBy(*[col(g) for g in group_by]).agg(*aggs)
+    grouped = spread(df).groupBy(*[col(g) for g in group_by]).agg(*aggs)
     rows = F.array(
         *[
             F.struct(
@@ -129,7 +130,7 @@ def approx_column_counts(df: DataFrame, columns: Sequence[str] | None = None) ->
             for i, name in enumerate(values)
         ]
     )
-    return df.agg(*aggs).select(F.inline(rows))
+    return spread(df).agg(*aggs).select(F.inline(rows))
 
 
 def _tuple_or_null(values: dict[str, Column], types: dict, subset: Sequence[str]) -> Column:
@@ -162,6 +163,7 @@ def combination_counts(
     """
     values = _countable_columns(df, columns)
     subsets = list(column_subsets(values, max_size, max_combinations))
+    df = spread(df)
     parts = []
     for start in range(0, len(subsets), sets_per_scan):
         batch = subsets[start : start + sets_per_scan]
@@ -212,7 +214,7 @@ def approx_combination_counts(
             for pos, size, subset in subsets
         ]
     )
-    return df.agg(*aggs).select(F.inline(rows))
+    return spread(df).agg(*aggs).select(F.inline(rows))
 
 
 def min_distinct_combination(counts: DataFrame) -> DataFrame:
@@ -238,6 +240,7 @@ def candidate_keys(df: DataFrame, columns: Sequence[str] | None = None, max_size
     values = _countable_columns(df, columns)
     names = list(values)
     spark = df.sparkSession
+    df = spread(df)
     level1 = df.agg(
         F.count(F.lit(1)).alias("_total"),
         *[F.count(values[n]).alias(f"_n{i}") for i, n in enumerate(names)],

@@ -53,31 +53,35 @@ def feed_changes(
 
 def _upsert_step(keys: list[str], columns: list[str], carry: list[str]):
     # Runs on the executors: it refers to nothing but pandas.
+    names = [*keys, *carry, "_stamp", "field", "old_value", "new_value"]
+
     def step(key, batches, state):
         import pandas as pd
 
-        rows = pd.concat(list(batches), ignore_index=True)
-        rows = rows.sort_values(["_arrival", "_arrival_tie"], kind="stable")
+        frames = list(batches)
+        rows = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
+        fields = ["_arrival", "_arrival_tie", "_order", "_order_tie", "_stamp", *columns, *carry]
+        values = {f: rows[f].tolist() for f in fields}
+        arrival = sorted(range(len(rows)), key=lambda i: (values["_arrival"][i], values["_arrival_tie"][i]))
         last = list(state.get) if state.exists else None
         out = []
-        for rec in rows.to_dict("records"):
-            image = [rec["_order"], rec["_order_tie"]] + [rec[c] for c in columns] + [rec[c] for c in carry]
+        for i in arrival:
+            image = [values["_order"][i], values["_order_tie"][i]]
+            image += [values[c][i] for c in columns] + [values[c][i] for c in carry]
             if last is None:
                 last = image
                 continue
-            if (rec["_order"], rec["_order_tie"]) <= (last[0], last[1]):
+            if (image[0], image[1]) <= (last[0], last[1]):
                 continue
-            for i, c in enumerate(columns):
-                before, after = last[2 + i], rec[c]
-                if before is not None and after is not None and before == after:
-                    continue
-                if before is None or after is None or pd.isna(before) or pd.isna(after):
+            for j, c in enumerate(columns):
+                before, after = last[2 + j], image[2 + j]
+                if before is None or after is None or before == after:
                     continue
-                out.append([*[k for k in key], *[rec[x] for x in carry], rec["_stamp"], c, before, after])
+                out.append([*key, *image[2 + len(columns):], values["_stamp"][i], c, before, after])
             last = image
         state.update(tuple(last))
-        names = [*keys, *carry, "_stamp", "field", "old_value", "new_value"]
-        yield pd.DataFrame(out, columns=names)
+        if out:
+            yield pd.DataFrame(out, columns=names)
 
     return step
 
