@@ -116,21 +116,16 @@ def mapped_export_all(spark: SparkSession, folder: str) -> DataFrame:
     payload``; the chunks are also appended to the document table.
     """
     dictionary = _dictionary(spark, folder)
-    problems = M.mapping_problems(dictionary, _known_columns(spark, folder))
-    for p in problems.collect():
+    problems = M.mapping_problems(dictionary, _known_columns(spark, folder)).collect()
+    for p in problems:
         log.warning("skipping dictionary row %s / %s: %s", p["table_name"], p["batch_run_id"], p["problem"])
-    valid = dictionary.join(problems, ["table_name", "batch_run_id"], "left_anti").collect()
-    parts = []
-    for row in valid:
-        records, order = M.mapped_records(read_table(spark, folder, row["table_name"]), row)
-        chunks = E.json_chunks(records, order, CHUNK_SIZE)
-        parts.append(chunks.select(F.lit(row["table_name"]).alias("table_name"), "*"))
-    if not parts:
+    invalid = {(p["table_name"], p["batch_run_id"]) for p in problems}
+    # The dictionary is metadata, one row per exported table.
+    valid = [r for r in dictionary.collect() if (r["table_name"], r["batch_run_id"]) not in invalid]
+    if not valid:
         return spark.createDataFrame([], "table_name string, chunk_id bigint, record_count int, payload string")
-    result = parts[0]
-    for p in parts[1:]:
-        result = result.unionByName(p)
-    result = result.checkpoint(eager=True)
+    tables = {r["table_name"]: read_table(spark, folder, r["table_name"]) for r in valid}
+    result = M.mapped_exports(tables, valid, CHUNK_SIZE).checkpoint(eager=True)
     E.append_documents(result, new_output_path(spark, "documents"))
     return result
 

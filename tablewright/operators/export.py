@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tablewright.functions.json import json_record
 from tablewright.functions.names import col
 from tablewright.plans.ordering import number_rows
+from tablewright.plans.partitioning import spread
 
 DEFAULT_CHUNK_SIZE = 2000
 
@@ -50,7 +51,11 @@ def record_of(df: DataFrame, fields: Sequence[tuple[str, str]] | None = None, ex
 
 
 def rows_to_json(df: DataFrame, keep: Sequence[str] = (), fields=None, extra=(), name: str = "record") -> DataFrame:
-    """``keep`` columns and the row's JSON record, one output row per input row."""
+    """``keep`` columns and the row's JSON record, one output row per input row.
+
+    Rendering is CPU-bound, so an input held in fewer partitions than cores is spread first.
+    """
+    df = spread(df)
     return df.select(*[col(k) for k in keep], record_of(df, fields, extra).alias(name))
 
 

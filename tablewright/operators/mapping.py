@@ -14,7 +14,9 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tablewright.operators.export import json_chunks, record_of
+from tablewright.operators.export import chunk_payloads, json_chunks, record_of
+from tablewright.plans.ordering import number_rows
+from tablewright.plans.partitioning import spread
 
 # Members every mapped record carries, so no mapped field may take these names.
 RESERVED_TARGETS = ("batch", "batchRun")
@@ -129,7 +131,7 @@ def mapped_records(df: DataFrame, row: Row, order_col: str | None = None) -> tup
     """
     pairs = check_mapping_row(row, df.columns)
     order_col = order_col or pairs[0][1]
-    records = df.select(
+    records = spread(df).select(
         F.col(f"`{order_col}`").alias("_order"), record_of(df, pairs, batch_members(row)).alias("record")
     )
     return records, "_order"
@@ -140,3 +142,41 @@ def mapped_json_chunks(df: DataFrame, dictionary: DataFrame, table_name: str, or
     row = mapping_for(dictionary, table_name).first()
     records, order = mapped_records(df, row, order_col)
     return json_chunks(records, order, size)
+
+
+def mapped_exports(tables: Mapping[str, DataFrame], rows: Sequence[Row], size: int = 2000) -> DataFrame:
+    """The dictionary-driven exports of several tables in one job.
+
+    ``rows`` are valid dictionary rows and ``tables`` holds the DataFrame of each named table.
+    All records are numbered in one range-partitioned pass: each table's order column gets its
+    own typed column (null for the other tables), so one order sorts every table at once, and a
+    table's numbers start from its first row.  Output: ``table_name, chunk_id, record_count,
+    payload``, chunks numbered per table.
+    """
+    if not rows:
+        raise MappingError("no dictionary rows to export")
+    prepared = []
+    for row in rows:
+        records, order = mapped_records(tables[row["table_name"]], row)
+        prepared.append((row["table_name"], records, records.schema[order].dataType))
+    parts = []
+    for i, (name, records, _) in enumerate(prepared):
+        keys = [
+            (F.col("_order") if j == i else F.lit(None).cast(kind)).alias(f"_k{j}")
+            for j, (_, _, kind) in enumerate(prepared)
+        ]
+        parts.append(records.select(F.lit(name).alias("table_name"), *keys, "record"))
+    union = parts[0]
+    for p in parts[1:]:
+        union = union.unionByName(p)
+    order = [F.col("table_name")] + [F.col(f"_k{j}") for j in range(len(prepared))] + [F.col("record")]
+    numbered = number_rows(union, order)
+    # One row per table.
+    starts = numbered.groupBy("table_name").agg(F.min("row_num").alias("_start"))
+    local = numbered.join(F.broadcast(starts), "table_name").select(
+        "table_name",
+        "record",
+        (F.col("row_num") - F.col("_start") + 1).alias("row_num"),
+    )
+    chunked = local.withColumn("chunk_id", F.floor((F.col("row_num") - 1) / F.lit(size)).cast("long"))
+    return chunk_payloads(chunked, group_by=["table_name"])

@@ -19,6 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tablewright.plans.partitioning import spread
 from tablewright.session import ensure_checkpoint_dir
 
 _PART = "_range_part"
@@ -45,9 +46,9 @@ def ranged(df: DataFrame, order: Sequence, partitions: int | None = None) -> Dat
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
     keys = [_as_column(c).asc_nulls_first() for c in order] + [F.col(_TIE).asc()]
-    with_tie = df.withColumn(_TIE, F.monotonically_increasing_id())
-    spread = with_tie.repartitionByRange(_range_count(df, partitions), *keys).sortWithinPartitions(*keys)
-    local = spread.select(
+    with_tie = spread(df).withColumn(_TIE, F.monotonically_increasing_id())
+    by_range = with_tie.repartitionByRange(_range_count(df, partitions), *keys).sortWithinPartitions(*keys)
+    local = by_range.select(
         "*",
         F.spark_partition_id().alias(_PART),
         (F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), 33)).alias(_IDX),
