@@ -31,10 +31,25 @@ def _as_column(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# Target bytes per range, and a ceiling on the number of ranges (one driver-side row each).
+RANGE_BYTES = 128 * 1024 * 1024
+MAX_RANGES = 200_000
+
+
 def _range_count(df: DataFrame, partitions: int | None) -> int:
+    """Ranges for ``df``: the shuffle partition setting, or more when the data is large.
+
+    The size comes from Catalyst's estimate of the plan, so each range holds about
+    ``RANGE_BYTES`` however large the input grows.
+    """
     if partitions:
         return partitions
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    base = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    try:
+        size = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
+    except Exception:
+        return base
+    return int(min(MAX_RANGES, max(base, -(-size // RANGE_BYTES))))
 
 
 def ranged(df: DataFrame, order: Sequence, partitions: int | None = None) -> DataFrame:
