@@ -19,10 +19,14 @@ from tablewright.streaming.export import start_json_export
 from tablewright.streaming.profile import read_profile, start_profile
 from tablewright.streaming.runner import run_to_end, start
 
+# Files per micro-batch: bounds how many rows, and rows of one key, a batch (and a state
+# update) holds when a backlog is caught up.
+MAX_FILES_PER_BATCH = 1000
+
 
 def feed_stream_audit(spark: SparkSession, folder: str) -> DataFrame:
     """The before/after change feed audited as a stream into a lasting audit log."""
-    feed = stream_table(spark, folder, "employee_feed")
+    feed = stream_table(spark, folder, "employee_feed", MAX_FILES_PER_BATCH)
     changes = feed_changes(feed, "before", "after", EMPLOYEE_KEY, EMPLOYEE_WATCHED, "change_id", "modified_at")
     log = new_output_path(spark, "feed_audit_log")
     run_to_end(start(changes, new_output_path(spark, "feed_audit_checkpoint"), log))
@@ -31,7 +35,7 @@ def feed_stream_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 def upsert_stream_audit(spark: SparkSession, folder: str) -> DataFrame:
     """New employee row images audited as a stream, each id's last applied image kept as state."""
-    versions = stream_table(spark, folder, "employee_versions")
+    versions = stream_table(spark, folder, "employee_versions", MAX_FILES_PER_BATCH)
     changes = upsert_changes(
         versions,
         EMPLOYEE_KEY,
@@ -48,7 +52,7 @@ def upsert_stream_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_column_profile(spark: SparkSession, folder: str) -> DataFrame:
     """A running exact column profile of the version history read as a stream."""
-    versions = stream_table(spark, folder, "employee_versions")
+    versions = stream_table(spark, folder, "employee_versions", MAX_FILES_PER_BATCH)
     tables = new_output_path(spark, "stream_profile")
     checkpoints = new_output_path(spark, "stream_profile_checkpoint")
     for query in start_profile(versions, tables, checkpoints):
@@ -58,7 +62,7 @@ def stream_column_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_json_export(spark: SparkSession, folder: str) -> DataFrame:
     """Newly arriving volume rows exported as JSON chunks appended to the document table."""
-    volume = stream_table(spark, folder, "vehicle_volume")
+    volume = stream_table(spark, folder, "vehicle_volume", MAX_FILES_PER_BATCH)
     documents = new_output_path(spark, "stream_documents")
     query = start_json_export(
         volume,
