@@ -279,3 +279,55 @@ SELECT string_agg(c.column_name, ', ' ORDER BY c.ci) AS combination_name, CAST(l
 FROM minimal m, unnest(m.idx) AS u(ci) JOIN cols c ON c.ci = u.ci
 GROUP BY m.idx
 """
+
+# Minimal subsets of at most three volume columns whose complete tuples are all different and
+# as many as the table's rows (exact repeated rows rule out every subset).
+VOLUME_CANDIDATE_KEYS_SQL = """
+WITH cols(ci, column_name) AS (VALUES
+  (1, 'VEHICLE_ID'), (2, 'SALES_ISO2_COUNTRY_CODE'), (3, 'VEHICLE_SALES_REGIONAL_ORIGIN'),
+  (4, 'VEHICLE_SALES_LAST_ACTUAL_DATE'), (5, 'VEHICLE_SALES_FORECAST_PUBLISHED_DATE'),
+  (6, 'VEHICLE_SALES_MONTHS_IN_MARKET'), (7, 'VEHICLE_SALES_EOS'), (8, 'VEHICLE_SALES_SOS'),
+  (9, 'VEHICLE_SALES_VEHICLE_LIFE_CYCLE_IN_MONTHS'), (10, 'VEHICLE_SALES_PERIOD_DATE'),
+  (11, 'VEHICLE_SALES_VOLUME'), (12, 'FILE_DATE'), (13, 'FROM_DB_DATE'), (14, 'TO_DB_DATE')),
+rows AS (SELECT row_number() OVER () AS rid, * FROM vehicle_volume),
+cells AS (
+  SELECT rid, column_name, value FROM (
+    SELECT rid,
+      CAST(VEHICLE_ID AS VARCHAR) AS VEHICLE_ID, SALES_ISO2_COUNTRY_CODE, VEHICLE_SALES_REGIONAL_ORIGIN,
+      CAST(VEHICLE_SALES_LAST_ACTUAL_DATE AS VARCHAR) AS VEHICLE_SALES_LAST_ACTUAL_DATE,
+      CAST(VEHICLE_SALES_FORECAST_PUBLISHED_DATE AS VARCHAR) AS VEHICLE_SALES_FORECAST_PUBLISHED_DATE,
+      CAST(VEHICLE_SALES_MONTHS_IN_MARKET AS VARCHAR) AS VEHICLE_SALES_MONTHS_IN_MARKET,
+      CAST(VEHICLE_SALES_EOS AS VARCHAR) AS VEHICLE_SALES_EOS, CAST(VEHICLE_SALES_SOS AS VARCHAR) AS VEHICLE_SALES_SOS,
+      CAST(VEHICLE_SALES_VEHICLE_LIFE_CYCLE_IN_MONTHS AS VARCHAR) AS VEHICLE_SALES_VEHICLE_LIFE_CYCLE_IN_MONTHS,
+      CAST(VEHICLE_SALES_PERIOD_DATE AS VARCHAR) AS VEHICLE_SALES_PERIOD_DATE,
+      CAST(VEHICLE_SALES_VOLUME AS VARCHAR) AS VEHICLE_SALES_VOLUME, CAST(FILE_DATE AS VARCHAR) AS FILE_DATE,
+      CAST(FROM_DB_DATE AS VARCHAR) AS FROM_DB_DATE, CAST(TO_DB_DATE AS VARCHAR) AS TO_DB_DATE
+    FROM rows
+  ) UNPIVOT (value FOR column_name IN (
+    VEHICLE_ID, SALES_ISO2_COUNTRY_CODE, VEHICLE_SALES_REGIONAL_ORIGIN, VEHICLE_SALES_LAST_ACTUAL_DATE,
+    VEHICLE_SALES_FORECAST_PUBLISHED_DATE, VEHICLE_SALES_MONTHS_IN_MARKET, VEHICLE_SALES_EOS, VEHICLE_SALES_SOS,
+    VEHICLE_SALES_VEHICLE_LIFE_CYCLE_IN_MONTHS, VEHICLE_SALES_PERIOD_DATE, VEHICLE_SALES_VOLUME,
+    FILE_DATE, FROM_DB_DATE, TO_DB_DATE))
+),
+numbered AS (SELECT c.rid, k.ci, c.value FROM cells c JOIN cols k USING (column_name)),
+total AS (SELECT count(*) AS n FROM vehicle_volume),
+counts AS (
+  SELECT [ci] AS idx, count(DISTINCT value) AS n FROM numbered GROUP BY ci
+  UNION ALL
+  SELECT [x.ci, y.ci], count(DISTINCT (x.value, y.value))
+  FROM numbered x JOIN numbered y ON x.rid = y.rid AND x.ci < y.ci GROUP BY x.ci, y.ci
+  UNION ALL
+  SELECT [x.ci, y.ci, z.ci], count(DISTINCT (x.value, y.value, z.value))
+  FROM numbered x JOIN numbered y ON x.rid = y.rid AND x.ci < y.ci
+                  JOIN numbered z ON z.rid = x.rid AND y.ci < z.ci
+  GROUP BY x.ci, y.ci, z.ci
+),
+keys AS (SELECT idx FROM counts, total WHERE counts.n = total.n AND total.n > 0),
+minimal AS (
+  SELECT k.idx FROM keys k
+  WHERE NOT EXISTS (SELECT 1 FROM keys s WHERE len(s.idx) < len(k.idx) AND list_has_all(k.idx, s.idx))
+)
+SELECT string_agg(c.column_name, ', ' ORDER BY c.ci) AS combination_name, CAST(len(m.idx) AS INTEGER) AS size
+FROM minimal m, unnest(m.idx) AS u(ci) JOIN cols c ON c.ci = u.ci
+GROUP BY m.idx
+"""

@@ -143,6 +143,7 @@ def test_profile_per_group(spark):
         (jobs.volume_combination_profile, jobs.VOLUME_PAIR_PROFILE_SQL),
         (jobs.min_distinct_combination, jobs.EMPLOYEE_MIN_COMBINATION_SQL),
         (jobs.candidate_keys_employee, jobs.EMPLOYEE_CANDIDATE_KEYS_SQL),
+        (jobs.candidate_keys_volume, jobs.VOLUME_CANDIDATE_KEYS_SQL),
     ],
 )
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
