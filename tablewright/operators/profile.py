@@ -103,11 +103,12 @@ def _sketch_input(c: Column, dtype: T.DataType) -> Column:
 
 
 def _distinct_estimate(c: Column) -> Column:
-    """Estimated distinct non-null values; 0 exactly when every value is null."""
-    sketch = F.hll_sketch_agg(c, HLL_LG_BUCKETS)
-    return F.when(F.count(c) == 0, F.lit(0.0)).otherwise(
-        F.round(F.hll_sketch_estimate(sketch)).cast("double")
-    )
+    """Estimated distinct non-null values.
+
+    An empty sketch estimates exactly 0 and a sketch holding any value at least 1, so the
+    estimate is 0 exactly when every value is null.
+    """
+    return F.hll_sketch_estimate(F.hll_sketch_agg(c, HLL_LG_BUCKETS)).cast("double")
 
 
 def approx_column_counts(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
@@ -118,8 +119,10 @@ def approx_column_counts(df: DataFrame, columns: Sequence[str] | None = None) ->
     """
     types = {f.name: f.dataType for f in df.schema.fields}
     values = {n: _sketch_input(c, types[n]) for n, c in _countable_columns(df, columns).items()}
+    # Sketch inputs are computed in a code-generated projection; the aggregate only reads them.
+    inputs = spread(df).select(*[c.alias(f"_v{i}") for i, c in enumerate(values.values())])
     aggs = [F.count(F.lit(1)).alias("_total")]
-    aggs += [_distinct_estimate(c).alias(f"_d{i}") for i, c in enumerate(values.values())]
+    aggs += [_distinct_estimate(F.col(f"_v{i}")).alias(f"_d{i}") for i in range(len(values))]
     rows = F.array(
         *[
             F.struct(
@@ -130,7 +133,7 @@ def approx_column_counts(df: DataFrame, columns: Sequence[str] | None = None) ->
             for i, name in enumerate(values)
         ]
     )
-    return spread(df).agg(*aggs).select(F.inline(rows))
+    return inputs.agg(*aggs).select(F.inline(rows))
 
 
 def _tuple_or_null(values: dict[str, Column], types: dict, subset: Sequence[str]) -> Column:
@@ -202,7 +205,9 @@ def approx_combination_counts(
     values = _countable_columns(df, columns)
     types = {f.name: f.dataType for f in df.schema.fields}
     subsets = list(column_subsets(values, max_size, max_combinations))
-    aggs = [_distinct_estimate(_tuple_or_null(values, types, s)).alias(f"_d{p}") for p, _, s in subsets]
+    # Sketch inputs are computed in a code-generated projection; the aggregate only reads them.
+    inputs = spread(df).select(*[_tuple_or_null(values, types, s).alias(f"_v{p}") for p, _, s in subsets])
+    aggs = [_distinct_estimate(F.col(f"_v{p}")).alias(f"_d{p}") for p, _, s in subsets]
     rows = F.array(
         *[
             F.struct(
@@ -214,7 +219,7 @@ def approx_combination_counts(
             for pos, size, subset in subsets
         ]
     )
-    return spread(df).agg(*aggs).select(F.inline(rows))
+    return inputs.agg(*aggs).select(F.inline(rows))
 
 
 def min_distinct_combination(counts: DataFrame) -> DataFrame:
