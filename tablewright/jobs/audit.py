@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tablewright.operators import audit as A
 from tablewright.session import new_output_path
+from tablewright.sinks.versions import write_version
 from tablewright.sources.tables import read_table
 
 EMPLOYEE_KEY = ["id"]
@@ -79,9 +80,8 @@ def employee_upsert_merge(spark: SparkSession, folder: str) -> DataFrame:
         ["changed_at", "version_id"],
         EMPLOYEE_WATCHED,
     )
-    path = new_output_path(spark, "employee_snapshot")
-    merged.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    table = new_output_path(spark, "employee_snapshot")
+    return spark.read.parquet(write_version(merged, table))
 
 
 def volume_key_violations(spark: SparkSession, folder: str) -> DataFrame:

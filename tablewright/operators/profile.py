@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 from tablewright.functions.names import col, column_subsets, combination_label
 from tablewright.functions.values import countable
 from tablewright.plans.partitioning import spread
+from tablewright.sinks.versions import read_latest, write_version
 
 PROFILE_SCHEMA = "column_name string, distinct_count bigint, total_count bigint"
 COMBINATION_SCHEMA = "position int, size int, combination_name string, distinct_count bigint"
@@ -279,7 +280,15 @@ def candidate_keys(df: DataFrame, columns: Sequence[str] | None = None, max_size
     )
 
 
-def save_profile(result: DataFrame, path: str) -> DataFrame:
-    """Store a profile, replacing the previous run's result entirely; returns the stored rows."""
-    result.write.mode("overwrite").parquet(path)
-    return result.sparkSession.read.parquet(path)
+def save_profile(result: DataFrame, table: str) -> DataFrame:
+    """Store a profile as the newest version of ``table``; returns the stored rows.
+
+    Readers of the table (``read_profile``) see only the newest version, so each run replaces
+    the previous result entirely; nothing is deleted.
+    """
+    return result.sparkSession.read.parquet(write_version(result, table))
+
+
+def read_profile(spark, table: str) -> DataFrame:
+    """The current stored profile of ``table``: its newest committed version."""
+    return read_latest(spark, table)

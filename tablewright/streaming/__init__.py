@@ -2,6 +2,6 @@
 
 Every query checkpoints its progress (and state) so that a stop and restart neither loses nor
 repeats input; sinks are Parquet file sinks (exactly-once through their commit log) or
-``foreachBatch`` writers that overwrite one partition per micro-batch, which makes replays
-idempotent.
+``foreachBatch`` writers that put each micro-batch into its own folder and skip a folder that
+an earlier attempt already committed, which makes replays idempotent without deleting anything.
 """

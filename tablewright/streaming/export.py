@@ -1,9 +1,8 @@
 """Continuous JSON export: each micro-batch's new rows as chunks appended to a document table.
 
 Chunks never span micro-batches.  Each batch is numbered with the global range order of
-``plans.ordering`` and written into its own ``epoch=<batch id>`` partition with dynamic
-partition overwrite, so a replayed batch replaces its own documents instead of adding them
-twice.
+``plans.ordering`` and written into its own ``epoch=<batch id>`` folder; a replayed batch finds
+its folder committed and writes nothing, so documents are never added twice.
 """
 
 from __future__ import annotations
@@ -14,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.operators.export import DEFAULT_CHUNK_SIZE, json_chunks
+from tablewright.sinks.versions import write_once
 from tablewright.streaming.runner import start
 
 
@@ -22,18 +22,8 @@ def chunk_writer(path: str, records: Callable[[DataFrame], DataFrame], order_col
 
     def write(batch: DataFrame, batch_id: int) -> None:
         chunks = json_chunks(records(batch), order_col, size)
-        docs = chunks.select(
-            F.lit(batch_id).cast("long").alias("epoch"),
-            "chunk_id",
-            "record_count",
-            F.parse_json("payload").alias("raw_data"),
-        )
-        (
-            docs.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("epoch")
-            .parquet(path)
-        )
+        docs = chunks.select("chunk_id", "record_count", F.parse_json("payload").alias("raw_data"))
+        write_once(docs, f"{path}/epoch={batch_id}")
 
     return write
 

@@ -2,8 +2,8 @@
 
 Two streaming aggregations read the same source: one keeps the distinct values of every column
 as deduplication state and counts them per column; the other counts rows per column.  Both emit
-their small complete results (one row per column) into Parquet tables that each micro-batch
-overwrites, and ``read_profile`` joins them on the column.  The distinct state is exactly the set
+their small complete results (one row per column) into one folder per micro-batch, and
+``read_profile`` joins the latest committed results on the column.  The distinct state is exactly the set
 of values an exact profile has to remember.
 """
 
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tablewright.functions.names import col
+from tablewright.sinks.versions import read_latest, write_once
 from tablewright.streaming.runner import start
 
 
@@ -39,9 +40,11 @@ def _cells(stream: DataFrame, columns: Sequence[str]) -> DataFrame:
     return stream.select(F.inline(cells))
 
 
-def _overwrite(path: str):
+def _batch_result(path: str):
+    """Each micro-batch's complete result into its own folder; a replay finds it committed."""
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
+        write_once(batch, f"{path}/batch={batch_id:012d}")
 
     return write
 
@@ -60,17 +63,17 @@ def start_profile(stream: DataFrame, tables: str, checkpoints: str, columns: Seq
     total = _cells(stream, columns).groupBy("position").agg(F.count(F.lit(1)).alias("total_count"))
     return [
         start(distinct, f"{checkpoints}/distinct", output_mode="complete",
-              batch_writer=_overwrite(f"{tables}/distinct"), available_now=available_now),
+              batch_writer=_batch_result(f"{tables}/distinct"), available_now=available_now),
         start(total, f"{checkpoints}/total", output_mode="complete",
-              batch_writer=_overwrite(f"{tables}/total"), available_now=available_now),
+              batch_writer=_batch_result(f"{tables}/total"), available_now=available_now),
     ]
 
 
 def read_profile(spark: SparkSession, tables: str, columns: Sequence[str]) -> DataFrame:
     """``column_name, distinct_count, total_count`` for every column, zeros before any data."""
     names = spark.createDataFrame([(i, n) for i, n in enumerate(columns)], "position int, column_name string")
-    distinct = spark.read.parquet(f"{tables}/distinct").select("position", "distinct_count")
-    total = spark.read.parquet(f"{tables}/total").select("position", "total_count")
+    distinct = read_latest(spark, f"{tables}/distinct", "batch=").select("position", "distinct_count")
+    total = read_latest(spark, f"{tables}/total", "batch=").select("position", "total_count")
     return (
         names.join(distinct, "position", "left")
         .join(total, "position", "left")

@@ -137,3 +137,16 @@ def test_row_group_layout_job(spark, sf001):
 def test_single_file_job(spark, data_root, scale):
     folder = f"{data_root}/{scale}"
     assert_same(jobs.parquet_single_file(spark, folder), folder, jobs.VERSIONS_ROWS_SQL)
+
+
+def test_versions_never_delete(spark, scratch):
+    from tablewright.sinks.versions import latest_version, read_latest, write_once, write_version
+
+    first = write_version(spark.range(3), f"{scratch}/t")
+    second = write_version(spark.range(5), f"{scratch}/t")
+    assert latest_version(spark, f"{scratch}/t") == second
+    assert read_latest(spark, f"{scratch}/t").count() == 5
+    assert spark.read.parquet(first).count() == 3
+    assert write_once(spark.range(2), f"{scratch}/b=1") is True
+    assert write_once(spark.range(7), f"{scratch}/b=1") is False
+    assert spark.read.parquet(f"{scratch}/b=1").count() == 2

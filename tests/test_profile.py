@@ -123,6 +123,7 @@ def test_save_profile_replaces(spark, scratch):
     P.save_profile(P.column_counts(df), path)
     stored = P.save_profile(P.column_counts(df.select("a")), path)
     assert [r.column_name for r in stored.collect()] == ["a"]
+    assert [r.column_name for r in P.read_profile(spark, path).collect()] == ["a"]
 
 
 def test_profile_per_group(spark):
