@@ -8,7 +8,7 @@ from tablewright.session import new_output_path
 from tablewright.sinks import parquet as W
 from tablewright.sources.tables import read_table
 
-# Reference layout: files of at most 1,000 rows, Snappy row groups of at most 5,000 rows.
+# Layout limits: files of at most 1,000 rows, Snappy row groups of at most 5,000 rows.
 ROWS_PER_FILE = 1000
 ROW_GROUP_ROWS = 5000
 

@@ -122,12 +122,14 @@ def with_previous(
     links = spark.createDataFrame(follow or [(-1, -1, -1)], f"{_PART} int, _last long, _next int")
     tails = local.join(
         F.broadcast(links), (local[_PART] == links[_PART]) & (local[_IDX] == links["_last"])
-    ).select(F.col("_next").alias(_PART), *[F.col(c).alias("_tail_" + c) for c in carry])
+    ).select(
+        F.col("_next").alias(_PART), F.lit(True).alias("_tail_exists"), *[F.col(c).alias("_tail_" + c) for c in carry]
+    )
     joined = lagged.join(F.broadcast(tails), _PART, "left")
     first = F.col(_IDX) == 0
     out = joined.select(
         *[F.col(c) for c in lagged.columns if not c.startswith(prefix) or c[len(prefix):] not in carry],
         *[F.when(first, F.col("_tail_" + c)).otherwise(F.col(prefix + c)).alias(prefix + c) for c in carry],
-        (~first | F.col(_PART).isin([n for _, _, n in follow])).alias(prefix + "exists"),
+        (~first | F.col("_tail_exists").isNotNull()).alias(prefix + "exists"),
     )
     return out.drop(_PART, _IDX, _TIE)
