@@ -267,12 +267,19 @@ def candidate_keys(df: DataFrame, columns: Sequence[str] | None = None, max_size
             ]
             if not pending:
                 continue
+            # One job per size: a branch per batch of 32 subsets, (index, count) rows out.
+            branches = []
             for start in range(0, len(pending), 32):
                 batch = pending[start : start + 32]
-                row = df.agg(
-                    *[F.count_distinct(*[values[n] for n in s]).alias(f"_s{j}") for j, s in enumerate(batch)]
-                ).first()
-                keys += [s for j, s in enumerate(batch) if row[f"_s{j}"] == total]
+                aggs = [F.count_distinct(*[values[n] for n in s]).alias(f"_s{j}") for j, s in enumerate(batch)]
+                entries = F.array(
+                    *[F.struct(F.lit(start + j).alias("i"), F.col(f"_s{j}").alias("n")) for j in range(len(batch))]
+                )
+                branches.append(df.agg(*aggs).select(F.inline(entries)))
+            job = branches[0]
+            for b in branches[1:]:
+                job = job.unionByName(b)
+            keys += [pending[r["i"]] for r in job.collect() if r["n"] == total]
     order = {n: i for i, n in enumerate(names)}
     keys.sort(key=lambda s: (len(s), [order[n] for n in s]))
     return spark.createDataFrame(
