@@ -164,32 +164,72 @@ def combination_counts(
     Subsets are listed by size, then by column position.  A subset's count is the number of
     different value tuples among rows where all of its columns are non-null.  More subsets than
     ``max_combinations`` is an error, never a silent cut.
+
+    Two jobs.  The first reads the distinct rows (repeated rows cannot change a distinct
+    count) and counts the single columns, plus the complete rows of every subset as plain
+    counts.  A column whose values are then all different makes the tuples of every subset
+    holding it all different too, so such a subset's count is its number of complete distinct
+    rows.  The second job counts only the other subsets, over the table itself, in batches of
+    ``sets_per_scan`` per scan.  With a key column, about half of the subsets need no
+    expansion and no shuffle of their tuples.
     """
     values = _countable_columns(df, columns)
     subsets = list(column_subsets(values, max_size, max_combinations))
-    df = spread(df)
-    parts = []
-    for start in range(0, len(subsets), sets_per_scan):
-        batch = subsets[start : start + sets_per_scan]
-        aggs = [F.count_distinct(*[values[n] for n in subset]).alias(f"_d{pos}") for pos, _, subset in batch]
-        rows = F.array(
-            *[
-                F.struct(
-                    F.lit(pos).cast("int").alias("position"),
-                    F.lit(size).cast("int").alias("size"),
-                    F.lit(combination_label(subset)).alias("combination_name"),
-                    F.col(f"_d{pos}").alias("distinct_count"),
-                )
-                for pos, size, subset in batch
-            ]
-        )
-        parts.append(df.agg(*aggs).select(F.inline(rows)))
-    if not parts:
-        return df.sparkSession.createDataFrame([], COMBINATION_SCHEMA)
-    result = parts[0]
+    spark = df.sparkSession
+    if not subsets:
+        return spark.createDataFrame([], COMBINATION_SCHEMA)
+    names = list(values)
+    table = spread(df.select(*[c.alias(f"_c{i}") for i, c in enumerate(values.values())]))
+    cell = {n: F.col(f"_c{i}") for i, n in enumerate(names)}
+
+    def complete(subset):
+        present = cell[subset[0]].isNotNull()
+        for n in subset[1:]:
+            present = present & cell[n].isNotNull()
+        return F.count(F.when(present, F.lit(1)))
+
+    def distinct_branches(source: DataFrame, chosen, offset: int = 0):
+        """A branch per batch of distinct counts; rows of (index in chosen + offset, count)."""
+        branches = []
+        for start in range(0, len(chosen), sets_per_scan):
+            batch = chosen[start : start + sets_per_scan]
+            aggs = [F.count_distinct(*[cell[n] for n in s]).alias(f"_d{j}") for j, s in enumerate(batch)]
+            entries = F.array(
+                *[F.struct(F.lit(offset + start + j).alias("i"), F.col(f"_d{j}").alias("n")) for j in range(len(batch))]
+            )
+            branches.append(source.agg(*aggs).select(F.inline(entries)))
+        return branches
+
+    everything = [s for _, _, s in subsets]
+    singles = [s for s in everything if len(s) == 1]
+    distinct_rows = table.distinct()
+    first = distinct_branches(distinct_rows, singles)
+    plain = F.array(*[F.struct(F.lit(-1 - j).alias("i"), F.col(f"_n{j}").alias("n")) for j in range(len(everything))])
+    first.append(distinct_rows.agg(*[complete(s).alias(f"_n{j}") for j, s in enumerate(everything)]).select(F.inline(plain)))
+    found = {r["i"]: r["n"] for r in _union(first).collect()}
+    complete_rows = {s: found[-1 - j] for j, s in enumerate(everything)}
+    counts = {s: found[j] for j, s in enumerate(singles)}
+    unique = {s[0] for s in singles if counts[s] == complete_rows[s]}
+    rest = []
+    for s in everything:
+        if len(s) == 1:
+            continue
+        if unique.intersection(s):
+            counts[s] = complete_rows[s]
+        else:
+            rest.append(s)
+    if rest:
+        found = {r["i"]: r["n"] for r in _union(distinct_branches(table, rest)).collect()}
+        counts.update({s: found[j] for j, s in enumerate(rest)})
+    result = [(pos, size, combination_label(s), counts[s]) for pos, size, s in subsets]
+    return spark.createDataFrame(result, COMBINATION_SCHEMA)
+
+
+def _union(parts: list[DataFrame]) -> DataFrame:
+    out = parts[0]
     for p in parts[1:]:
-        result = result.unionByName(p)
-    return result
+        out = out.unionByName(p)
+    return out
 
 
 def approx_combination_counts(

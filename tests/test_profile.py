@@ -158,3 +158,18 @@ def test_profile_reads_table_once(spark, sf001):
     plan = P.column_counts(df)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("FileScan parquet") == 1
     assert "Expand" in plan
+
+
+def test_key_column_shortcut_matches_brute_force(spark):
+    # Made-up rows: a key column with an exact repeated row, nulls in every other column.
+    rows = [(1, "a", 5, None), (1, "a", 5, None), (2, None, 5, "x"), (3, "b", None, "x"), (4, "b", 6, "y"),
+            (None, "c", 6, "y"), (5, "c", 6, None)]
+    df = spark.createDataFrame(rows, "k int, s string, n int, t string")
+    got = {r.combination_name: r.distinct_count for r in P.combination_counts(df).collect()}
+    names = ["k", "s", "n", "t"]
+    from itertools import combinations
+
+    for size in range(1, 5):
+        for subset in combinations(range(4), size):
+            tuples = {tuple(r[i] for i in subset) for r in rows if all(r[i] is not None for i in subset)}
+            assert got[", ".join(names[i] for i in subset)] == len(tuples), subset
