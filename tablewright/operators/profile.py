@@ -28,6 +28,8 @@ PROFILE_SCHEMA = "column_name string, distinct_count bigint, total_count bigint"
 COMBINATION_SCHEMA = "position int, size int, combination_name string, distinct_count bigint"
 
 DEFAULT_MAX_COMBINATIONS = 4095
+# Share of different values from which a column may be a key once repeated rows are removed.
+NEAR_UNIQUE = 0.9
 
 
 def _countable_columns(df: DataFrame, columns: Sequence[str] | None) -> dict[str, Column]:
@@ -165,13 +167,14 @@ def combination_counts(
     different value tuples among rows where all of its columns are non-null.  More subsets than
     ``max_combinations`` is an error, never a silent cut.
 
-    Two jobs.  The first reads the distinct rows (repeated rows cannot change a distinct
-    count) and counts the single columns, plus the complete rows of every subset as plain
-    counts.  A column whose values are then all different makes the tuples of every subset
-    holding it all different too, so such a subset's count is its number of complete distinct
-    rows.  The second job counts only the other subsets, over the table itself, in batches of
-    ``sets_per_scan`` per scan.  With a key column, about half of the subsets need no
-    expansion and no shuffle of their tuples.
+    Single columns are counted first.  A column whose values are all different makes the
+    tuples of every subset holding it all different too, so such a subset's count is its
+    number of complete rows, a plain count.  Exact repeated rows cannot change a distinct
+    count, so when a column is near-unique (at least ``NEAR_UNIQUE`` of its values different)
+    the plain counts are taken over the distinct rows, where it may turn out to be a key.  The
+    remaining subsets are counted over the table itself, in batches of ``sets_per_scan`` per
+    scan.  With a key column, about half of the subsets need no expansion and no shuffle of
+    their tuples; without one, nothing extra is shuffled.
     """
     values = _countable_columns(df, columns)
     subsets = list(column_subsets(values, max_size, max_combinations))
@@ -202,18 +205,28 @@ def combination_counts(
 
     everything = [s for _, _, s in subsets]
     singles = [s for s in everything if len(s) == 1]
-    distinct_rows = table.distinct()
-    first = distinct_branches(distinct_rows, singles)
-    plain = F.array(*[F.struct(F.lit(-1 - j).alias("i"), F.col(f"_n{j}").alias("n")) for j in range(len(everything))])
-    first.append(distinct_rows.agg(*[complete(s).alias(f"_n{j}") for j, s in enumerate(everything)]).select(F.inline(plain)))
+    first = distinct_branches(table, singles)
+    plain = F.array(*[F.struct(F.lit(-1 - j).alias("i"), F.col(f"_n{j}").alias("n")) for j in range(len(singles))])
+    first.append(table.agg(*[complete(s).alias(f"_n{j}") for j, s in enumerate(singles)]).select(F.inline(plain)))
     found = {r["i"]: r["n"] for r in _union(first).collect()}
-    complete_rows = {s: found[-1 - j] for j, s in enumerate(everything)}
     counts = {s: found[j] for j, s in enumerate(singles)}
-    unique = {s[0] for s in singles if counts[s] == complete_rows[s]}
+    present = {s: found[-1 - j] for j, s in enumerate(singles)}
+    unique_raw = {s[0] for s in singles if counts[s] == present[s]}
+    # A near-unique column may be a key once exact repeated rows are removed.
+    near = {s[0] for s in singles if present[s] > counts[s] >= NEAR_UNIQUE * present[s]}
+    multi = [s for s in everything if len(s) > 1]
+    unique: set[str] = set()
+    complete_rows: dict[tuple[str, ...], int] = {}
+    if multi and (unique_raw or near):
+        base = table.distinct() if near else table
+        job = [base.agg(*[complete(s).alias(f"_n{j}") for j, s in enumerate(everything)]).select(
+            F.inline(F.array(*[F.struct(F.lit(j).alias("i"), F.col(f"_n{j}").alias("n")) for j in range(len(everything))]))
+        )]
+        found = {r["i"]: r["n"] for r in _union(job).collect()}
+        complete_rows = {s: found[j] for j, s in enumerate(everything)}
+        unique = {s[0] for s in singles if counts[s] == complete_rows[s]}
     rest = []
-    for s in everything:
-        if len(s) == 1:
-            continue
+    for s in multi:
         if unique.intersection(s):
             counts[s] = complete_rows[s]
         else:
