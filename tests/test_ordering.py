@@ -41,3 +41,23 @@ def test_with_previous_crosses_ranges(spark):
     assert not by_v[0].prev_exists and by_v[0].prev_v is None
     for v in range(1, 200):
         assert by_v[v].prev_exists and by_v[v].prev_v == v - 1 and by_v[v].prev_g == (v - 1) // 10
+
+
+def test_spread_leaves_partitioned_input_alone(spark):
+    from tablewright.plans.partitioning import spread
+
+    many = spark.range(100).repartition(16)
+    assert spread(many, 8) is many
+    few = spark.range(100).coalesce(1)
+    assert spread(few, 8).rdd.getNumPartitions() == 8
+
+
+def test_history_plan_has_no_single_partition(spark):
+    from tablewright.operators.audit import history_changes
+
+    rows = [(v, v % 3, v) for v in range(60)]
+    df = spark.createDataFrame(rows, "version_id long, id long, n int")
+    changes = history_changes(df, ["id"], ["version_id"], ["n"], carry=["version_id"])
+    plan = changes._jdf.queryExecution().executedPlan().toString()
+    assert "SinglePartition" not in plan
+    assert changes.count() == 57
