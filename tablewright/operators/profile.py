@@ -191,14 +191,14 @@ def combination_counts(
             present = present & cell[n].isNotNull()
         return F.count(F.when(present, F.lit(1)))
 
-    def distinct_branches(source: DataFrame, chosen, offset: int = 0):
-        """A branch per batch of distinct counts; rows of (index in chosen + offset, count)."""
+    def distinct_branches(source: DataFrame, chosen):
+        """A branch per batch of distinct counts; rows of (index in chosen, count)."""
         branches = []
         for start in range(0, len(chosen), sets_per_scan):
             batch = chosen[start : start + sets_per_scan]
             aggs = [F.count_distinct(*[cell[n] for n in s]).alias(f"_d{j}") for j, s in enumerate(batch)]
             entries = F.array(
-                *[F.struct(F.lit(offset + start + j).alias("i"), F.col(f"_d{j}").alias("n")) for j in range(len(batch))]
+                *[F.struct(F.lit(start + j).alias("i"), F.col(f"_d{j}").alias("n")) for j in range(len(batch))]
             )
             branches.append(source.agg(*aggs).select(F.inline(entries)))
         return branches
@@ -219,11 +219,8 @@ def combination_counts(
     complete_rows: dict[tuple[str, ...], int] = {}
     if multi and (unique_raw or near):
         base = table.distinct() if near else table
-        job = [base.agg(*[complete(s).alias(f"_n{j}") for j, s in enumerate(everything)]).select(
-            F.inline(F.array(*[F.struct(F.lit(j).alias("i"), F.col(f"_n{j}").alias("n")) for j in range(len(everything))]))
-        )]
-        found = {r["i"]: r["n"] for r in _union(job).collect()}
-        complete_rows = {s: found[j] for j, s in enumerate(everything)}
+        row = base.agg(*[complete(s).alias(f"_n{j}") for j, s in enumerate(everything)]).first()
+        complete_rows = {s: row[f"_n{j}"] for j, s in enumerate(everything)}
         unique = {s[0] for s in singles if counts[s] == complete_rows[s]}
     rest = []
     for s in multi:
