@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.llm.graph import components
-from tablewright.llm.shingles import ShingleSets, Similarity
+from tablewright.llm.shingles import SKETCH_BITS, ShingleSets, Similarity
 from tablewright.llm.storage import stored
 from tablewright.llm.words import blocks
 
@@ -125,14 +125,17 @@ def unsettled_pairs(met: DataFrame, contents: DataFrame, labels: DataFrame, simi
     def close(table: pa.Table) -> pa.Table:
         sets, component, n, own = (table.column(c).to_numpy() for c in ("set", "component", "n", "own"))
         sketch = np.frombuffer(b"".join(table.column("sketch").to_pylist()), np.uint64).reshape(len(sets), -1)
+        quick, sure = (np.ascontiguousarray(part) for part in np.split(sketch, [SKETCH_BITS[0] // 64], axis=1))
         crossing, found = table.column("i")[0] != table.column("j")[0], []
         for x in range(len(sets)):
-            rest = slice(x + 1, None)
-            bits = np.bitwise_count(sketch[rest] ^ sketch[x]).sum(1, dtype=np.int64)
-            fits = (bits * (100 + similarity.percent) <= (100 - similarity.percent) * (n[rest] + n[x])) & (component[rest] != component[x])
+            most = (100 - similarity.percent) * (n[x + 1 :] + n[x]) // (100 + similarity.percent)
+            fits = component[x + 1 :] != component[x]
             if crossing:
-                fits &= own[rest] != own[x]
-            found.append(np.stack([np.full(fits.sum(), sets[x]), sets[rest][fits]]))
+                fits &= own[x + 1 :] != own[x]
+            rest = np.flatnonzero(fits)
+            for part in (quick, sure):
+                rest = rest[np.bitwise_count(part[x + 1 + rest] ^ part[x]).sum(1, dtype=np.int64) <= most[rest]]
+            found.append(np.stack([np.full(len(rest), sets[x]), sets[x + 1 + rest]]))
         a, b = np.concatenate(found, axis=1)
         return pa.table({"a": np.minimum(a, b), "b": np.maximum(a, b)})
 

@@ -20,7 +20,7 @@ import pyarrow as pa
 
 from tablewright.llm.words import Words, mix
 
-SKETCH_BITS = 512
+SKETCH_BITS = (512, 1536)  # of a first sketch and of one that checks what the first lets through
 
 
 @dataclass(frozen=True)
@@ -140,9 +140,11 @@ class ShingleSets:
         return keys[order].view(np.int64), np.searchsorted(rows[order], np.arange(len(self.first)))
 
     def sketches(self) -> list[bytes]:
-        """A parity sketch of each set in ``SKETCH_BITS`` bits: each shingle flips one."""
-        bits = np.zeros(len(self.sizes) * SKETCH_BITS, np.uint8)
-        place = (mix(self.codes + np.uint64(5)) >> np.uint64(32)).astype(np.int64) % SKETCH_BITS
-        np.bitwise_xor.at(bits, place + np.repeat(np.arange(len(self.sizes)), self.sizes) * SKETCH_BITS, np.uint8(1))
+        """Two parity sketches of each set, one after the other: each shingle flips a bit in both."""
+        rows, width = np.repeat(np.arange(len(self.sizes)), self.sizes), sum(SKETCH_BITS)
+        bits = np.zeros(len(self.sizes) * width, np.uint8)
+        for salt, start, count in zip((5, 6), (0, SKETCH_BITS[0]), SKETCH_BITS):
+            place = (mix(self.codes + np.uint64(salt)) >> np.uint64(32)).astype(np.int64) % count
+            np.bitwise_xor.at(bits, start + place + rows * width, np.uint8(1))
         packed = np.packbits(bits).tobytes()
-        return [packed[at : at + SKETCH_BITS // 8] for at in range(0, len(packed), SKETCH_BITS // 8)]
+        return [packed[at : at + width // 8] for at in range(0, len(packed), width // 8)]
