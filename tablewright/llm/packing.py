@@ -209,7 +209,7 @@ def packed_sequences(
     """
     ensure_checkpoint_dir(docs.sparkSession)
     cut = token_pieces(docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")), tokenizer_file, end_id, most)
-    pieces = cut.select("doc_id", F.posexplode("pieces").alias("piece", "of")).select("doc_id", "piece", "of.*").checkpoint()
+    pieces = cut.select("doc_id", F.posexplode_outer("pieces").alias("piece", "of")).select("doc_id", "piece", "of.*").checkpoint()
     packs = max(1, -(-pieces.count() // PACK_PIECES))
     dealt = pieces.withColumn("pack", F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32"), F.lit(packs)))
     kinds = {f.name: f.dataType for f in dealt.schema}

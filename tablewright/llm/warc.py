@@ -218,7 +218,7 @@ def read_archives(archives: DataFrame, with_payload: bool = True) -> DataFrame:
         if rows:
             yield pa.RecordBatch.from_pylist(rows, _RECORD_FIELDS)
 
-    spread = archives.select("path").repartition(F.col("path"))
+    spread = archives.select("path").repartition(max(1, archives.count()))
     return spread.mapInArrow(read, RECORD)
 
 
