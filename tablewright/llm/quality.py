@@ -96,8 +96,8 @@ def judge(texts: pa.Array, rules: LineRules) -> tuple[dict[str, np.ndarray], lis
     breaks = np.flatnonzero(data == 10)
     starts = np.unique(np.concatenate([words.offsets[:-1], breaks + 1]))
     starts = starts[starts < len(data)]
-    ends = np.append(starts[1:], len(data))
-    stops = np.where(data[ends - 1] == 10, ends - 1, ends) if len(ends) else ends
+    ends = np.append(starts[1:], len(data))[: len(starts)]
+    stops = np.where(data[ends - 1] == 10, ends - 1, ends)
     first, last = np.searchsorted(words.starts, starts), np.searchsorted(words.starts, ends)
     some = last > first
     starts, ends, stops, first, last = (x[some] for x in (starts, ends, stops, first, last))
