@@ -15,9 +15,15 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read one table as a file stream; new files matching the table's name are picked up."""
-    schema = read_table(spark, folder, name).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    """Read one table as a file stream, which picks up new files.
+
+    A table is a folder of part files, as Spark writes it, or a single file; the stream of a
+    single file watches the folder around it for files of that name.
+    """
+    table = read_table(spark, folder, name)
+    reader = spark.readStream.schema(table.schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    if any(f"/{name}.parquet/" in file for file in table.inputFiles()):
+        return reader.parquet(table_path(folder, name))
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)

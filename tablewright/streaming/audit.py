@@ -1,8 +1,7 @@
 """Continuous audits.
 
 ``feed_changes``: a stream of events holding a before and an after image of a row; stateless
-apart from dropping repeated deliveries, which are recognised within an event-time watermark
-so that the deduplication state stays bounded.
+apart from dropping repeated deliveries, which are recognised by their event id.
 
 ``upsert_changes``: a stream of new row images only; each key's last applied image is kept as
 state (``applyInPandasWithState``) and every newer image is compared with it.  Rows of one key
@@ -35,17 +34,20 @@ def feed_changes(
     columns: Sequence[str],
     event_id: str,
     event_time: str,
-    delay: str = "1 day",
+    delay: str | None = None,
     null_safe: bool = False,
 ) -> DataFrame:
-    """Field changes of a before/after feed; an event delivered again within ``delay`` logs once.
+    """Field changes of a before/after feed; an event delivered again logs once.
 
-    A copy arriving after the watermark has passed its event time is dropped as late, which is
-    right for copies; an original event later than ``delay`` would be dropped too, so ``delay``
-    must cover how late events can arrive.
+    No event is lost, however late it arrives, so every event id stays in the stream's state.
+    ``delay`` bounds that state where events are known to arrive in time: events and copies
+    later than it are dropped.
     """
-    timed = feed.withColumn("_event_time", F.col(event_time).cast("timestamp"))
-    unique = timed.withWatermark("_event_time", delay).dropDuplicatesWithinWatermark([event_id])
+    if delay is None:
+        unique = feed.dropDuplicates([event_id])
+    else:
+        timed = feed.withColumn("_event_time", F.col(event_time).cast("timestamp"))
+        unique = timed.withWatermark("_event_time", delay).dropDuplicatesWithinWatermark([event_id])
     return image_changes(
         unique, old, new, keys, columns, carry=[event_id], modified_at=F.col(event_time), null_safe=null_safe
     )
