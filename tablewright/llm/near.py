@@ -6,9 +6,10 @@ What meets is compared in two steps, because near copies of one text meet in all
 
 1. Every set is compared with the smallest one of each of its blocks.  That joins most of a
    group of near copies with one comparison for each copy and block.
-2. Where a block still holds sets of several components, their sketches are compared.  Only
-   pairs that differ in no more bits than similar sets may differ in shingles go on to be
-   compared in full.
+2. Where a block still holds sets of several components, their sketches are compared.  Pairs
+   that differ in no more bits than similar sets may differ in shingles are candidates.  Each
+   block first names just enough of them to connect all, the closest ones, to be compared in
+   full.  Where one of those fails, the block then names all that are still apart.
 
 No link between different texts is lost: a pair is left out only if it cannot be similar or if
 both are in one component already.
@@ -108,8 +109,12 @@ def linked(pairs: DataFrame, contents: DataFrame, similarity: Similarity) -> Dat
     return joined.where(fits).where(similar("codes_a", "codes_b")).select("a", "b")
 
 
-def unsettled_pairs(met: DataFrame, contents: DataFrame, labels: DataFrame, similarity: Similarity) -> DataFrame:
-    """Pairs of different components that share a key and whose sketches are close enough."""
+def unsettled_pairs(met: DataFrame, contents: DataFrame, labels: DataFrame, similarity: Similarity, connecting: bool) -> DataFrame:
+    """``key``, ``a`` and ``b``: pairs of different components with close sketches and a common key.
+
+    ``connecting`` leaves out pairs that others of the key connect, so that a key has fewer
+    pairs than sets.
+    """
     labelled = met.join(labels, F.col("set") == F.col("node"), "left").select("key", "set", F.coalesce("component", "set").alias("component"))
     open_keys = labelled.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y"), F.count("*").alias("n")).where("x <> y")
     parts = F.ceil(F.col("n") / GROUP_ROWS).cast("int")
@@ -123,7 +128,7 @@ def unsettled_pairs(met: DataFrame, contents: DataFrame, labels: DataFrame, simi
     )
 
     def close(table: pa.Table) -> pa.Table:
-        sets, component, n, own = (table.column(c).to_numpy() for c in ("set", "component", "n", "own"))
+        sets, component, n, own = (table.column(c).to_numpy().copy() for c in ("set", "component", "n", "own"))
         sketch = np.frombuffer(b"".join(table.column("sketch").to_pylist()), np.uint64).reshape(len(sets), -1)
         quick, sure = (np.ascontiguousarray(part) for part in np.split(sketch, [SKETCH_BITS[0] // 64], axis=1))
         crossing, found = table.column("i")[0] != table.column("j")[0], []
@@ -134,12 +139,19 @@ def unsettled_pairs(met: DataFrame, contents: DataFrame, labels: DataFrame, simi
                 fits &= own[x + 1 :] != own[x]
             rest = np.flatnonzero(fits)
             for part in (quick, sure):
-                rest = rest[np.bitwise_count(part[x + 1 + rest] ^ part[x]).sum(1, dtype=np.int64) <= most[rest]]
+                apart = np.bitwise_count(part[x + 1 + rest] ^ part[x]).sum(1, dtype=np.int64)
+                near = apart <= most[rest]
+                rest, apart = rest[near], apart[near]
+            if connecting and len(rest):
+                rest = rest[np.argsort(apart, kind="stable")]
+                joined, closest = np.unique(component[x + 1 + rest], return_index=True)
+                rest = rest[closest]
+                component[np.isin(component, joined)] = component[x]
             found.append(np.stack([np.full(len(rest), sets[x]), sets[x + 1 + rest]]))
         a, b = np.concatenate(found, axis=1)
-        return pa.table({"a": np.minimum(a, b), "b": np.maximum(a, b)})
+        return pa.table({"key": np.full(len(a), table.column("key")[0].as_py()), "a": np.minimum(a, b), "b": np.maximum(a, b)})
 
-    return rows.groupBy("key", "i", "j").applyInArrow(close, "a long, b long").distinct()
+    return rows.groupBy("key", "i", "j").applyInArrow(close, "key long, a long, b long")
 
 
 def near_groups(docs: DataFrame, words_each: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -171,9 +183,16 @@ def near_groups(docs: DataFrame, words_each: int = 5, percent: int = 80, id_col:
 
     first = linked(met.where("set <> low").select(F.col("low").alias("a"), F.col("set").alias("b")).distinct(), contents, similarity).checkpoint()
     labels = components(first)
-    more = linked(unsettled_pairs(met, contents, labels, similarity), contents, similarity).checkpoint()
-    if not more.isEmpty():
-        labels = components(first.union(more))
+    tried = stored(unsettled_pairs(met, contents, labels, similarity, connecting=True), "shingle-candidates")
+    second = linked(tried.select("a", "b").distinct(), contents, similarity).checkpoint()
+    if not second.isEmpty():
+        labels = components(first.union(second))
+    doubtful = tried.join(second, ["a", "b"], "left_anti").select("key").distinct().checkpoint()
+    if not doubtful.isEmpty():
+        apart = unsettled_pairs(met.join(doubtful, "key", "left_semi"), contents, labels, similarity, connecting=False)
+        third = linked(apart.select("a", "b").distinct(), contents, similarity).checkpoint()
+        if not third.isEmpty():
+            labels = components(first.union(second).union(third))
 
     grouped = sets.join(labels, F.col("set") == F.col("node"), "left").withColumn("group", F.coalesce("component", "set"))
     smallest = grouped.where("group is not null").groupBy("group").agg(F.min("doc_id").alias("component_id"))
