@@ -15,14 +15,24 @@ _INTEGRAL = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
 def plain_number_text(c: Column) -> Column:
     """A float or double as plain decimal text with at least one fractional digit, no exponent.
 
-    The double goes through its shortest decimal form (``26.3`` stays ``26.3``), then trailing
-    zeros are dropped; ``1.0`` keeps one zero.  NaN and infinities have no decimal form and
-    become null.
+    The number keeps all digits of its shortest decimal form, however large or small it is:
+    ``26.3`` stays ``26.3`` and ``1E-12`` becomes ``0.000000000001``.  NaN and infinities have no
+    decimal form and become null.
     """
-    as_decimal = c.cast("double").try_cast("decimal(38,10)")
-    text = F.regexp_replace(as_decimal.cast("string"), "0+$", "")
-    text = F.when(text.endswith("."), F.concat(text, F.lit("0"))).otherwise(text)
-    return F.when(F.isnan(c) | c.isNull(), F.lit(None).cast("string")).otherwise(text)
+    text = c.cast("string")
+    part = lambda i: F.regexp_extract(text, r"^(-?)(\d)\.(\d+)E(-?\d+)$", i)
+    sign, first, rest, power = part(1), part(2), F.regexp_replace(part(3), "^0$", ""), part(4).try_cast("int")
+    large = F.concat(
+        sign, first, F.rpad(F.substring(rest, F.lit(1), power), power, "0"), F.lit("."),
+        F.when(F.length(rest) > power, F.substring(rest, power + 1, F.length(rest))).otherwise("0"),
+    )
+    small = F.concat(sign, F.lit("0."), F.repeat(F.lit("0"), -power - 1), first, rest)
+    return (
+        F.when(c == 0, "0.0")
+        .when(F.isnan(c) | (F.abs(c) == float("inf")), F.lit(None).cast("string"))
+        .when(~text.contains("E"), text)
+        .otherwise(F.when(power < 0, small).otherwise(large))
+    )
 
 
 def value_text(c: Column, dtype: T.DataType) -> Column:

@@ -99,8 +99,11 @@ HLL_LG_BUCKETS = 14
 
 
 def _sketch_input(c: Column, dtype: T.DataType) -> Column:
-    """A value the HLL sketch accepts: ints, longs and strings as they are, others hashed."""
-    if isinstance(dtype, (T.IntegerType, T.LongType, T.StringType, T.BinaryType)):
+    """A value the HLL sketch accepts: ints and longs as they are, others hashed.
+
+    Strings are hashed too, because the sketch passes over empty ones.
+    """
+    if isinstance(dtype, (T.IntegerType, T.LongType)):
         return c
     return F.when(c.isNotNull(), F.xxhash64(c))
 

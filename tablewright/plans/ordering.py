@@ -31,9 +31,8 @@ def _as_column(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-# Target bytes per range, and a ceiling on the number of ranges (one driver-side row each).
+# Target bytes per range.
 RANGE_BYTES = 128 * 1024 * 1024
-MAX_RANGES = 200_000
 
 
 def _range_count(df: DataFrame, partitions: int | None) -> int:
@@ -49,7 +48,7 @@ def _range_count(df: DataFrame, partitions: int | None) -> int:
         size = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
     except Exception:
         return base
-    return int(min(MAX_RANGES, max(base, -(-size // RANGE_BYTES))))
+    return max(base, -(-size // RANGE_BYTES))
 
 
 def ranged(df: DataFrame, order: Sequence, partitions: int | None = None) -> DataFrame:

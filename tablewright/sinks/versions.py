@@ -30,13 +30,19 @@ def committed(spark: SparkSession, path: str) -> bool:
 def write_once(df: DataFrame, path: str) -> bool:
     """Write ``df`` to ``path`` unless an earlier attempt already committed there.
 
-    Returns whether it wrote.  A replayed micro-batch finds its committed folder and skips it;
-    a folder left by a failed attempt holds no committed files and is written again.
+    Returns whether it wrote.  A replayed micro-batch finds its committed folder and skips it.
+    Every attempt writes into a folder of its own below ``_attempts``, which Spark's readers pass
+    over, and moves there when it is complete; so what a failed attempt leaves is never read.
     """
     spark = df.sparkSession
     if committed(spark, path):
         return False
-    df.write.mode("append").parquet(path)
+    table, _, name = path.rstrip("/").rpartition("/")
+    attempt = f"{table}/_attempts/{name}-{uuid.uuid4().hex[:12]}"
+    df.write.parquet(attempt)
+    fs, target = _fs(spark, path)
+    if fs.exists(target) or not fs.rename(_fs(spark, attempt)[1], target):
+        raise FileExistsError(f"{path} holds files of an unfinished write")
     return True
 
 

@@ -168,3 +168,13 @@ def test_audit_is_one_join(spark, sf001):
     plan = A.field_changes(before, after, ["id"], ["name", "salary", "gender", "department_id"])
     text = plan._jdf.queryExecution().executedPlan().toString()
     assert text.count("Join") == 1 and "Generate" in text
+
+
+def test_numbers_keep_all_digits(spark):
+    from pyspark.sql import functions as F
+
+    from tablewright.functions.values import plain_number_text
+
+    want = {1e30: "1" + "0" * 30 + ".0", 1e-12: "0.000000000001", -1.25e-7: "-0.000000125", 26.3: "26.3", 123456789.5: "123456789.5", 0.0: "0.0"}
+    rows = spark.createDataFrame([(x,) for x in want], "x double").select("x", plain_number_text(F.col("x")).alias("text"))
+    assert {r.x: r.text for r in rows.collect()} == want

@@ -149,4 +149,19 @@ def test_versions_never_delete(spark, scratch):
     assert spark.read.parquet(first).count() == 3
     assert write_once(spark.range(2), f"{scratch}/b=1") is True
     assert write_once(spark.range(7), f"{scratch}/b=1") is False
+    broken = spark.range(0, 9, 1, 3).selectExpr("if(id = 8, raise_error('broken off'), id) AS id")
+    with pytest.raises(Exception, match="broken off"):
+        write_once(broken, f"{scratch}/b=2")
+    assert write_once(spark.range(3), f"{scratch}/b=2") is True
+    assert spark.read.parquet(f"{scratch}/b=2").count() == 3
     assert spark.read.parquet(f"{scratch}/b=1").count() == 2
+
+
+def test_file_names_with_spaces(spark, tmp_path):
+    from tablewright.sources.lines import read_lines
+
+    folder = tmp_path / "two words"
+    folder.mkdir()
+    (folder / "a+b c.csv").write_text("x\ny\n")
+    found = read_lines(spark, str(folder)).orderBy("line_no").collect()
+    assert [tuple(r) for r in found] == [("a+b c.csv", 1, "x"), ("a+b c.csv", 2, "y")]

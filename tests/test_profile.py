@@ -173,3 +173,11 @@ def test_key_column_shortcut_matches_brute_force(spark):
         for subset in combinations(range(4), size):
             tuples = {tuple(r[i] for i in subset) for r in rows if all(r[i] is not None for i in subset)}
             assert got[", ".join(names[i] for i in subset)] == len(tuples), subset
+
+
+def test_estimates_count_the_empty_string(spark):
+    from tablewright.operators.profile import approx_column_counts
+
+    rows = spark.createDataFrame([("", ""), ("", "x"), ("", "y")], "only string, several string")
+    found = {r.column_name: round(r.distinct_estimate) for r in approx_column_counts(rows).collect()}
+    assert found == {"only": 1, "several": 3}
