@@ -38,7 +38,8 @@ def plain_number_text(c: Column) -> Column:
 def value_text(c: Column, dtype: T.DataType) -> Column:
     """A value as audit-log text: integers in plain decimal, dates ``yyyy-MM-dd``, strings as is.
 
-    Timestamps use ``yyyy-MM-dd HH:mm:ss.SSS``; nested and semi-structured values become JSON.
+    Timestamps use ``yyyy-MM-dd HH:mm:ss.SSS``, with microseconds where they are not zero; nested
+    and semi-structured values become JSON.  Two different values never have the same text.
     """
     if isinstance(dtype, T.StringType):
         return c
@@ -47,9 +48,9 @@ def value_text(c: Column, dtype: T.DataType) -> Column:
     if isinstance(dtype, T.DateType):
         return F.date_format(c, DATE_FORMAT)
     if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
-        return F.date_format(c, TIMESTAMP_FORMAT)
+        return F.regexp_replace(F.date_format(c, TIMESTAMP_FORMAT + "SSS"), "000$", "")
     if isinstance(dtype, (T.FloatType, T.DoubleType)):
-        return plain_number_text(c)
+        return F.coalesce(plain_number_text(c), c.cast("string"))
     if isinstance(dtype, T.BinaryType):
         return F.base64(c)
     if isinstance(dtype, T.VariantType):

@@ -62,17 +62,20 @@ def dynamic_column_audit(spark: SparkSession, folder: str) -> DataFrame:
     return A.audit_all_columns(before, after, EMPLOYEE_KEY, exclude=(), modified_at=SNAPSHOT_RUN_TIME)
 
 
-def employee_update_audit(spark: SparkSession, folder: str) -> DataFrame:
-    """Append the employee field changes to a lasting audit log; returns the log's content."""
+def employee_update_audit(spark: SparkSession, folder: str, log: str | None = None) -> DataFrame:
+    """Append the employee field changes to the audit log at ``log``; returns the log's content.
+
+    Every run appends; without a path the log is a new one.
+    """
     before, after = _snapshots(spark, folder)
     changes = A.field_changes(before, after, EMPLOYEE_KEY, EMPLOYEE_WATCHED, modified_at=SNAPSHOT_RUN_TIME)
-    log = new_output_path(spark, "audit_log")
+    log = log or new_output_path(spark, "audit_log")
     A.append_audit_log(changes, log)
     return spark.read.parquet(log)
 
 
-def employee_upsert_merge(spark: SparkSession, folder: str) -> DataFrame:
-    """The snapshot with each employee's newest version applied, stored as the new snapshot."""
+def employee_upsert_merge(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
+    """The snapshot with each employee's newest version applied, stored as the newest version of ``table``."""
     merged = A.upsert_merge(
         read_table(spark, folder, "employee"),
         read_table(spark, folder, "employee_versions"),
@@ -80,7 +83,7 @@ def employee_upsert_merge(spark: SparkSession, folder: str) -> DataFrame:
         ["changed_at", "version_id"],
         EMPLOYEE_WATCHED,
     )
-    table = new_output_path(spark, "employee_snapshot")
+    table = table or new_output_path(spark, "employee_snapshot")
     return spark.read.parquet(write_version(merged, table))
 
 
@@ -108,8 +111,7 @@ def volume_load_audit(spark: SparkSession, folder: str) -> DataFrame:
     volume = read_table(spark, folder, "vehicle_volume")
     before = volume.where(F.col("FILE_DATE") == F.lit(PREVIOUS_LOAD).cast("date"))
     after = volume.where(F.col("FILE_DATE") == F.lit(LATEST_LOAD).cast("date"))
-    changes = A.field_changes(before, after, VOLUME_KEY, _volume_watched(volume), modified_at=LATEST_LOAD)
-    return changes.distinct()
+    return A.distinct_field_changes(before, after, VOLUME_KEY, _volume_watched(volume), modified_at=LATEST_LOAD)
 
 
 def volume_revision_history(spark: SparkSession, folder: str) -> DataFrame:

@@ -132,6 +132,28 @@ def field_changes(
     )
 
 
+def distinct_field_changes(
+    before: DataFrame, after: DataFrame, keys: Sequence[str], columns: Sequence[str] | None = None, modified_at=None
+) -> DataFrame:
+    """``field_changes`` without repeated rows, for keys that several rows of an image share.
+
+    Each image is first reduced to the different values of every key and field, so rows that
+    repeat a value are never paired with each other.  Nulls are not compared.
+    """
+    keys = _check_keys(keys)
+    columns = _watched(before, keys, columns)
+
+    def values(image: DataFrame, name: str) -> DataFrame:
+        types = {f.name: f.dataType for f in image.schema.fields}
+        cells = F.array(*[F.struct(F.lit(c).alias("field"), value_text(col(c), types[c]).alias(name)) for c in columns])
+        return image.select(*[col(k) for k in keys], F.inline(cells)).where(F.col(name).isNotNull()).distinct()
+
+    paired = values(before, "old_value").join(values(after, "new_value"), [*keys, "field"])
+    return paired.where("old_value <> new_value").select(
+        *[col(k) for k in keys], timestamp_value(modified_at).alias("modified_at"), "field", "old_value", "new_value"
+    )
+
+
 def audit_all_columns(
     before: DataFrame,
     after: DataFrame,

@@ -28,8 +28,6 @@ PROFILE_SCHEMA = "column_name string, distinct_count bigint, total_count bigint"
 COMBINATION_SCHEMA = "position int, size int, combination_name string, distinct_count bigint"
 
 DEFAULT_MAX_COMBINATIONS = 4095
-# Share of different values from which a column may be a key once repeated rows are removed.
-NEAR_UNIQUE = 0.9
 
 
 def _countable_columns(df: DataFrame, columns: Sequence[str] | None) -> dict[str, Column]:
@@ -108,38 +106,46 @@ def _sketch_input(c: Column, dtype: T.DataType) -> Column:
     return F.when(c.isNotNull(), F.xxhash64(c))
 
 
-def _distinct_estimate(c: Column) -> Column:
-    """Estimated distinct non-null values.
+# Tasks' sketches are merged in so many groups first, then one column or subset at a time.
+SKETCH_GROUPS = 1024
+
+
+def _distinct_estimates(df: DataFrame, inputs: Sequence[Column]) -> DataFrame:
+    """``place`` (from 0), ``distinct_estimate`` and ``total_count`` for each of ``inputs``.
 
     An empty sketch estimates exactly 0 and a sketch holding any value at least 1, so the
-    estimate is 0 exactly when every value is null.
+    estimate is 0 exactly when every value is null.  No task merges the sketches of all others:
+    groups of tasks are merged first, and what is left meets once for each input.
     """
-    return F.hll_sketch_estimate(F.hll_sketch_agg(c, HLL_LG_BUCKETS)).cast("double")
+    places = range(len(inputs))
+    # Sketch inputs are computed in a code-generated projection; the aggregate only reads them.
+    group = F.pmod(F.spark_partition_id(), F.lit(SKETCH_GROUPS)).alias("_group")
+    values = spread(df).select(group, *[c.alias(f"_v{i}") for i, c in enumerate(inputs)])
+    merged = values.groupBy("_group").agg(
+        F.count(F.lit(1)).alias("_total"), *[F.hll_sketch_agg(f"_v{i}", HLL_LG_BUCKETS).alias(f"_s{i}") for i in places]
+    )
+    sketches = merged.select(
+        "_total", F.inline(F.array(*[F.struct(F.lit(i).alias("place"), F.col(f"_s{i}").alias("sketch")) for i in places]))
+    )
+    return sketches.groupBy("place").agg(
+        F.hll_sketch_estimate(F.hll_union_agg("sketch")).cast("double").alias("distinct_estimate"), F.sum("_total").alias("total_count")
+    )
 
 
 def approx_column_counts(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Estimated distinct non-null values per column (HyperLogLog sketches) and exact row totals.
 
     Each sketch is one binary buffer that merges map-side, so the only shuffle carries one
-    small sketch per column and task.
+    small sketch per column and task.  An empty table gives a row of zeros per column.
     """
     types = {f.name: f.dataType for f in df.schema.fields}
     values = {n: _sketch_input(c, types[n]) for n, c in _countable_columns(df, columns).items()}
-    # Sketch inputs are computed in a code-generated projection; the aggregate only reads them.
-    inputs = spread(df).select(*[c.alias(f"_v{i}") for i, c in enumerate(values.values())])
-    aggs = [F.count(F.lit(1)).alias("_total")]
-    aggs += [_distinct_estimate(F.col(f"_v{i}")).alias(f"_d{i}") for i in range(len(values))]
-    rows = F.array(
-        *[
-            F.struct(
-                F.lit(name).alias("column_name"),
-                F.col(f"_d{i}").alias("distinct_estimate"),
-                F.col("_total").alias("total_count"),
-            )
-            for i, name in enumerate(values)
-        ]
+    names = df.sparkSession.createDataFrame(list(enumerate(values)), "place int, column_name string")
+    return names.join(_distinct_estimates(df, list(values.values())), "place", "left").select(
+        "column_name",
+        F.coalesce("distinct_estimate", F.lit(0.0)).alias("distinct_estimate"),
+        F.coalesce("total_count", F.lit(0)).alias("total_count"),
     )
-    return inputs.agg(*aggs).select(F.inline(rows))
 
 
 def _tuple_or_null(values: dict[str, Column], types: dict, subset: Sequence[str]) -> Column:
@@ -172,12 +178,9 @@ def combination_counts(
 
     Single columns are counted first.  A column whose values are all different makes the
     tuples of every subset holding it all different too, so such a subset's count is its
-    number of complete rows, a plain count.  Exact repeated rows cannot change a distinct
-    count, so when a column is near-unique (at least ``NEAR_UNIQUE`` of its values different)
-    the plain counts are taken over the distinct rows, where it may turn out to be a key.  The
-    remaining subsets are counted over the table itself, in batches of ``sets_per_scan`` per
-    scan.  With a key column, about half of the subsets need no expansion and no shuffle of
-    their tuples; without one, nothing extra is shuffled.
+    number of complete rows, a plain count.  The remaining subsets are counted in batches of
+    ``sets_per_scan`` per scan.  With a key column, about half of the subsets need no expansion
+    and no shuffle of their tuples; without one, nothing extra is shuffled.
     """
     values = _countable_columns(df, columns)
     subsets = list(column_subsets(values, max_size, max_combinations))
@@ -214,23 +217,13 @@ def combination_counts(
     found = {r["i"]: r["n"] for r in _union(first).collect()}
     counts = {s: found[j] for j, s in enumerate(singles)}
     present = {s: found[-1 - j] for j, s in enumerate(singles)}
-    unique_raw = {s[0] for s in singles if counts[s] == present[s]}
-    # A near-unique column may be a key once exact repeated rows are removed.
-    near = {s[0] for s in singles if present[s] > counts[s] >= NEAR_UNIQUE * present[s]}
+    unique = {s[0] for s in singles if counts[s] == present[s]}
     multi = [s for s in everything if len(s) > 1]
-    unique: set[str] = set()
-    complete_rows: dict[tuple[str, ...], int] = {}
-    if multi and (unique_raw or near):
-        base = table.distinct() if near else table
-        row = base.agg(*[complete(s).alias(f"_n{j}") for j, s in enumerate(everything)]).first()
-        complete_rows = {s: row[f"_n{j}"] for j, s in enumerate(everything)}
-        unique = {s[0] for s in singles if counts[s] == complete_rows[s]}
-    rest = []
-    for s in multi:
-        if unique.intersection(s):
-            counts[s] = complete_rows[s]
-        else:
-            rest.append(s)
+    keyed = [s for s in multi if unique.intersection(s)]
+    rest = [s for s in multi if not unique.intersection(s)]
+    if keyed:
+        row = table.agg(*[complete(s).alias(f"_n{j}") for j, s in enumerate(keyed)]).first()
+        counts.update({s: row[f"_n{j}"] for j, s in enumerate(keyed)})
     if rest:
         found = {r["i"]: r["n"] for r in _union(distinct_branches(table, rest)).collect()}
         counts.update({s: found[j] for j, s in enumerate(rest)})
@@ -259,21 +252,14 @@ def approx_combination_counts(
     values = _countable_columns(df, columns)
     types = {f.name: f.dataType for f in df.schema.fields}
     subsets = list(column_subsets(values, max_size, max_combinations))
-    # Sketch inputs are computed in a code-generated projection; the aggregate only reads them.
-    inputs = spread(df).select(*[_tuple_or_null(values, types, s).alias(f"_v{p}") for p, _, s in subsets])
-    aggs = [_distinct_estimate(F.col(f"_v{p}")).alias(f"_d{p}") for p, _, s in subsets]
-    rows = F.array(
-        *[
-            F.struct(
-                F.lit(pos).cast("int").alias("position"),
-                F.lit(size).cast("int").alias("size"),
-                F.lit(combination_label(subset)).alias("combination_name"),
-                F.col(f"_d{pos}").alias("distinct_estimate"),
-            )
-            for pos, size, subset in subsets
-        ]
+    estimates = _distinct_estimates(df, [_tuple_or_null(values, types, s) for _, _, s in subsets])
+    listed = df.sparkSession.createDataFrame(
+        [(i, position, size, combination_label(s)) for i, (position, size, s) in enumerate(subsets)],
+        "place int, position int, size int, combination_name string",
+    )
+    return listed.join(estimates, "place", "left").select(
+        "position", "size", "combination_name", F.coalesce("distinct_estimate", F.lit(0.0)).alias("distinct_estimate")
     )
-    return inputs.agg(*aggs).select(F.inline(rows))
 
 
 def min_distinct_combination(counts: DataFrame) -> DataFrame:

@@ -170,6 +170,23 @@ def test_audit_is_one_join(spark, sf001):
     assert text.count("Join") == 1 and "Generate" in text
 
 
+def test_repeated_rows_of_a_key_are_not_paired(spark):
+    # Made-up images: a hundred thousand equal rows on each side of one key would make ten billion pairs.
+    image = lambda v: spark.range(100_000).selectExpr("1 AS k", f"{v} AS v", "'same' AS s", "cast(null AS int) AS n")
+    assert [tuple(r)[:1] + tuple(r)[2:] for r in A.distinct_field_changes(image(5), image(6), ["k"]).collect()] == [(1, "v", "5", "6")]
+
+
+def test_microseconds_are_logged(spark):
+    image = lambda t: spark.createDataFrame([(1, t)], "k int, t string").selectExpr("k", "cast(t AS timestamp_ntz) AS t")
+    found = A.field_changes(image("2024-01-01 00:00:00.5"), image("2024-01-01 00:00:00.500001"), ["k"]).first()
+    assert (found.old_value, found.new_value) == ("2024-01-01 00:00:00.500", "2024-01-01 00:00:00.500001")
+
+
+def test_runs_append_to_a_named_log(spark, sf0001, scratch):
+    once = jobs.employee_update_audit(spark, sf0001, f"{scratch}/log").count()
+    assert jobs.employee_update_audit(spark, sf0001, f"{scratch}/log").count() == 2 * once
+
+
 def test_numbers_keep_all_digits(spark):
     from pyspark.sql import functions as F
 

@@ -91,6 +91,19 @@ def test_infer_and_read_typed(spark, scratch):
     ]
 
 
+def test_inferred_width_comes_from_all_lines(spark, scratch):
+    _write(scratch, "w/feed_1.csv", "1,2\n1,2,3\n")
+    assert [f.name for f in C.infer_csv_schema(spark, scratch, "feed_*.csv").fields] == ["_c0", "_c1", "_c2"]
+    assert sorted(map(tuple, C.read_csv_inferred(spark, scratch, "feed_*.csv").collect()), key=str) == [(1, 2, 3), (1, 2, None)]
+
+
+def test_malformed_lines_are_reported(spark, scratch):
+    _write(scratch, "m/feed_1.csv", "1,2.5\nx,3\n\n4,\n5\n")
+    schema = "id int, amount double"
+    found = C.malformed_lines(spark, scratch, spark.createDataFrame([], schema).schema, "feed_*.csv")
+    assert sorted(map(tuple, found.collect())) == [("m/feed_1.csv", "5"), ("m/feed_1.csv", "x,3")]
+
+
 def test_bounded_files(spark, scratch):
     df = spark.range(2500).coalesce(1)
     W.write_parquet(df, f"{scratch}/out", rows_per_file=1000)

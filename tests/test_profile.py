@@ -181,3 +181,9 @@ def test_estimates_count_the_empty_string(spark):
     rows = spark.createDataFrame([("", ""), ("", "x"), ("", "y")], "only string, several string")
     found = {r.column_name: round(r.distinct_estimate) for r in approx_column_counts(rows).collect()}
     assert found == {"only": 1, "several": 3}
+
+
+def test_estimates_of_an_empty_table(spark):
+    nothing = spark.createDataFrame([], ABC_SCHEMA)
+    assert sorted(map(tuple, P.approx_column_counts(nothing).collect())) == [("a", 0.0, 0), ("b", 0.0, 0), ("c", 0.0, 0)]
+    assert {r.distinct_estimate for r in P.approx_combination_counts(nothing).collect()} == {0.0}
