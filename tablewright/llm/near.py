@@ -116,7 +116,12 @@ def unsettled_pairs(met: DataFrame, contents: DataFrame, labels: DataFrame, simi
     pairs than sets.
     """
     labelled = met.join(labels, F.col("set") == F.col("node"), "left").select("key", "set", F.coalesce("component", "set").alias("component"))
-    open_keys = labelled.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y"), F.count("*").alias("n")).where("x <> y")
+    # Two sets that are alone with a key have been compared in full, as the smallest one is with all.
+    # Of keys with the same sets one is enough.
+    members = labelled.groupBy("key").agg(
+        F.min("component").alias("x"), F.max("component").alias("y"), F.count("*").alias("n"), F.min("set").alias("low"), F.bit_xor(F.xxhash64("set")).alias("mark")
+    )
+    open_keys = members.where("x <> y and n > 2").groupBy("n", "low", "mark").agg(F.min("key").alias("key"))
     parts = F.ceil(F.col("n") / GROUP_ROWS).cast("int")
     own = F.pmod(F.xxhash64("set"), parts).cast("int")
     rows = (
@@ -181,18 +186,19 @@ def near_groups(docs: DataFrame, words_each: int = 5, percent: int = 80, id_col:
     held = docs.join(holders, F.col("doc_id").eqNullSafe(F.col("holder")), "left_semi")
     contents = stored(held.select(content("text").alias("of")).select("of.*").dropDuplicates(["set"]), "shingle-contents")
 
+    joined_by = lambda labels: labels.select(F.col("node").alias("a"), F.col("component").alias("b"))
     first = linked(met.where("set <> low").select(F.col("low").alias("a"), F.col("set").alias("b")).distinct(), contents, similarity).checkpoint()
     labels = components(first)
     tried = stored(unsettled_pairs(met, contents, labels, similarity, connecting=True), "shingle-candidates")
     second = linked(tried.select("a", "b").distinct(), contents, similarity).checkpoint()
     if not second.isEmpty():
-        labels = components(first.union(second))
+        labels = components(joined_by(labels).union(second))
     doubtful = tried.join(second, ["a", "b"], "left_anti").select("key").distinct().checkpoint()
     if not doubtful.isEmpty():
         apart = unsettled_pairs(met.join(doubtful, "key", "left_semi"), contents, labels, similarity, connecting=False)
         third = linked(apart.select("a", "b").distinct(), contents, similarity).checkpoint()
         if not third.isEmpty():
-            labels = components(first.union(second).union(third))
+            labels = components(joined_by(labels).union(third))
 
     grouped = sets.join(labels, F.col("set") == F.col("node"), "left").withColumn("group", F.coalesce("component", "set"))
     smallest = grouped.where("group is not null").groupBy("group").agg(F.min("doc_id").alias("component_id"))
