@@ -1,4 +1,7 @@
-"""Export jobs: the volume fact and employee tables as JSON records and 2,000-record chunks."""
+"""Export jobs: the volume fact and employee tables as JSON records and 2,000-record chunks.
+
+Jobs that store chunks append them to the table at ``documents``; without a path it is a new one.
+"""
 
 from __future__ import annotations
 
@@ -62,18 +65,18 @@ def json_chunks_all(spark: SparkSession, folder: str) -> DataFrame:
     return E.json_chunks(_volume_records(spark, folder), ORDER_COLUMN, CHUNK_SIZE)
 
 
-def static_json_export(spark: SparkSession, folder: str) -> DataFrame:
+def static_json_export(spark: SparkSession, folder: str, documents: str | None = None) -> DataFrame:
     """One weekly load exported in chunks and appended to the document table; returns the chunks."""
     chunks = E.json_chunks(_volume_records(spark, folder, EXPORT_LOAD_DATE), ORDER_COLUMN, CHUNK_SIZE)
     chunks = chunks.checkpoint(eager=True)
-    E.append_documents(chunks, new_output_path(spark, "documents"))
+    E.append_documents(chunks, documents or new_output_path(spark, "documents"))
     return chunks
 
 
-def append_json_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """The document table after one run of the weekly-load export on an empty table."""
+def append_json_documents(spark: SparkSession, folder: str, documents: str | None = None) -> DataFrame:
+    """One weekly load exported in chunks and appended to the document table; returns the table."""
     chunks = E.json_chunks(_volume_records(spark, folder, EXPORT_LOAD_DATE), ORDER_COLUMN, CHUNK_SIZE)
-    table = new_output_path(spark, "documents")
+    table = documents or new_output_path(spark, "documents")
     E.append_documents(chunks, table)
     return spark.read.parquet(table)
 
@@ -101,15 +104,15 @@ def mapping_dictionary_check(spark: SparkSession, folder: str) -> DataFrame:
     return M.mapping_problems(_dictionary(spark, folder), _known_columns(spark, folder))
 
 
-def mapped_json_export(spark: SparkSession, folder: str) -> DataFrame:
+def mapped_json_export(spark: SparkSession, folder: str, documents: str | None = None) -> DataFrame:
     """The volume fact exported with member names from the dictionary; chunks also appended."""
     chunks = M.mapped_json_chunks(read_table(spark, folder, VOLUME), _dictionary(spark, folder), VOLUME)
     chunks = chunks.checkpoint(eager=True)
-    E.append_documents(chunks, new_output_path(spark, "documents"))
+    E.append_documents(chunks, documents or new_output_path(spark, "documents"))
     return chunks
 
 
-def mapped_export_all(spark: SparkSession, folder: str) -> DataFrame:
+def mapped_export_all(spark: SparkSession, folder: str, documents: str | None = None) -> DataFrame:
     """The dictionary-driven export of every valid dictionary row, in one job.
 
     Invalid rows are skipped and logged.  Returns ``table_name, chunk_id, record_count,
@@ -126,7 +129,7 @@ def mapped_export_all(spark: SparkSession, folder: str) -> DataFrame:
         return spark.createDataFrame([], "table_name string, chunk_id bigint, record_count int, payload string")
     tables = {r["table_name"]: read_table(spark, folder, r["table_name"]) for r in valid}
     result = M.mapped_exports(tables, valid, CHUNK_SIZE).checkpoint(eager=True)
-    E.append_documents(result, new_output_path(spark, "documents"))
+    E.append_documents(result, documents or new_output_path(spark, "documents"))
     return result
 
 

@@ -1,4 +1,7 @@
-"""Profile jobs over the vehicle-volume fact and the employee tables."""
+"""Profile jobs over the vehicle-volume fact and the employee tables.
+
+Jobs that store their result replace what ``table`` holds; without a path the table is a new one.
+"""
 
 from __future__ import annotations
 
@@ -16,10 +19,10 @@ VERSIONS = "employee_versions"
 LOAD_DATE_COLUMN = "FILE_DATE"
 
 
-def column_distinct_profile(spark: SparkSession, folder: str) -> DataFrame:
+def column_distinct_profile(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
     """Exact distinct and total counts for every volume-fact column, stored as the current profile."""
     profile = P.column_counts(read_table(spark, folder, VOLUME))
-    return P.save_profile(profile, new_output_path(spark, "column_profile"))
+    return P.save_profile(profile, table or new_output_path(spark, "column_profile"))
 
 
 def column_profile_ranked(spark: SparkSession, folder: str) -> DataFrame:
@@ -37,16 +40,16 @@ def column_profile_per_load(spark: SparkSession, folder: str) -> DataFrame:
     return P.column_counts_by(read_table(spark, folder, VOLUME), [LOAD_DATE_COLUMN])
 
 
-def combination_distinct_profile(spark: SparkSession, folder: str) -> DataFrame:
+def combination_distinct_profile(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
     """Distinct tuples of every column combination of the employee snapshot, stored."""
     counts = P.combination_counts(read_table(spark, folder, EMPLOYEE))
-    return P.save_profile(counts, new_output_path(spark, "combination_profile"))
+    return P.save_profile(counts, table or new_output_path(spark, "combination_profile"))
 
 
-def versions_combination_profile(spark: SparkSession, folder: str) -> DataFrame:
+def versions_combination_profile(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
     """Distinct tuples of all 255 column combinations of the version history, stored."""
     counts = P.combination_counts(read_table(spark, folder, VERSIONS))
-    return P.save_profile(counts, new_output_path(spark, "combination_profile"))
+    return P.save_profile(counts, table or new_output_path(spark, "combination_profile"))
 
 
 def volume_combination_profile(spark: SparkSession, folder: str) -> DataFrame:
