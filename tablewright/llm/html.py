@@ -42,7 +42,19 @@ WIDEST_PADDING = 60
 
 _TAG = re.compile(r"""<(/?)([a-zA-Z][^\s/>]*)((?>[^>"']+|"[^"]*"|'[^']*')*)>""")
 _LOOSE_TAG = re.compile(r"<(/?)([a-zA-Z][^\s/>]*)([^>]*)>")
-_NOT_SHOWN = re.compile(r"""(?i)(?:^|[\s"'/])hidden(?=$|[\s=/])|style\s*=\s*["']?[^"'>]*(?:display\s*:\s*none|visibility\s*:\s*hidden)""")
+_MAY_HIDE = re.compile(r"(?i)hidden|style")
+_ATTRIBUTE = re.compile(r"""([^\s/=][^\s/=]*+)(?:\s*+=\s*+(?:"([^"]*)"|'([^']*)'|([^\s"']\S*)))?""")
+_NOT_SHOWN = re.compile(r"(?i)(?:^|;)\s*(?:display\s*:\s*none|visibility\s*:\s*hidden)")
+
+
+def hides_element(attributes: str) -> bool:
+    """Whether a tag's attributes keep its element from being shown: ``hidden``, or its ``style``."""
+    if not _MAY_HIDE.search(attributes):
+        return False
+    values: dict[str, str] = {}
+    for name, *value in _ATTRIBUTE.findall(attributes):
+        values.setdefault(name.lower(), "".join(value))  # of repeated attributes the first counts
+    return "hidden" in values or bool(_NOT_SHOWN.search(unescape(values.get("style", ""))))
 
 
 class Flow:
@@ -129,7 +141,7 @@ class Page:
             self._lay_out(tag)
         if tag in VOID:
             return
-        hides = tag in HIDDEN or bool(attributes and _NOT_SHOWN.search(attributes))
+        hides = tag in HIDDEN or hides_element(attributes)
         self.unseen += hides
         self.open.append((tag, hides))
         self.count[tag] = self.count.get(tag, 0) + 1
