@@ -35,8 +35,8 @@ IMPLIED_ENDS = {
     "tbody": ({"td", "th", "tr", "thead", "tbody", "tfoot", "caption"}, {"table"}),
     "thead": ({"td", "th", "tr", "thead", "tbody", "tfoot", "caption"}, {"table"}),
     "tfoot": ({"td", "th", "tr", "thead", "tbody", "tfoot", "caption"}, {"table"}),
-    "body": ({"head"}, set()),
 }
+IN_HEAD = frozenset("base basefont bgsound head html link meta noframes noscript script style template title".split())
 PARAGRAPH_ENDS = BLOCKS - {"html", "body", "option", "legend", "caption"}
 WIDEST_PADDING = 60
 
@@ -127,15 +127,18 @@ class Page:
         self.count: dict[str, int] = {}
         self.flows = [Flow()]
         self.tables: list[list[list[list[str]]]] = []
+        self.open_rows: list[int] = []  # of each open table
         self.lists: list[int | None] = []
         self.unseen = 0
 
     def start(self, tag: str, attributes: str) -> None:
+        if tag not in IN_HEAD:
+            self._end_head()
         if tag in PARAGRAPH_ENDS and self.count.get("p"):
             self._end_implied({"p"}, {"td", "th", "table"})
         if tag in IMPLIED_ENDS:
             self._end_implied(*IMPLIED_ENDS[tag])
-        if tag in ("td", "th") and self.tables and not self.count.get("tr"):
+        if tag in ("td", "th") and self.tables and not self.open_rows[-1]:
             self.start("tr", "")
         if not self.unseen:
             self._lay_out(tag)
@@ -147,8 +150,10 @@ class Page:
         self.count[tag] = self.count.get(tag, 0) + 1
         if tag == "table":
             self.tables.append([])
+            self.open_rows.append(0)
         elif tag == "tr" and self.tables:
             self.tables[-1].append([])
+            self.open_rows[-1] += 1
         elif tag in ("td", "th") and self.tables:
             self.flows.append(Flow())
         elif tag in ("ul", "ol"):
@@ -171,6 +176,11 @@ class Page:
             while self._close() != tag:
                 pass
 
+    def _end_head(self) -> None:
+        """What cannot stand in a head ends it, with or without its end tag."""
+        if self.open and self.open[-1][0] == "head":
+            self._close()
+
     def _end_implied(self, ends: set[str], keep: set[str]) -> None:
         if not any(self.count.get(tag) for tag in ends):
             return
@@ -190,7 +200,10 @@ class Page:
             cell = self.flows.pop().finish()
             if self.tables[-1]:
                 self.tables[-1][-1].append(cell)
+        elif tag == "tr" and self.tables:
+            self.open_rows[-1] -= 1
         elif tag == "table":
+            self.open_rows.pop()
             flow = self.flows[-1]
             for line in aligned([row for row in self.tables.pop() if any(row)]):
                 flow.add(line, keep_spaces=True)
@@ -204,6 +217,8 @@ class Page:
         return tag
 
     def text(self, text: str) -> None:
+        if self.unseen and not text.isspace():
+            self._end_head()
         if not self.unseen:
             self.flows[-1].add(unescape(text) if "&" in text else text, bool(self.count.get("pre")))
 
