@@ -2,7 +2,8 @@
 
 Known forms are an assignment to a name such as ``token``, access key ids and long hexadecimal
 runs.  Keys of unknown form are found among long unbroken runs of letters and digits: for the
-smallest encoding that holds all characters of a run (hexadecimal, base 32, base 36, base 64)
+smallest encoding that holds all characters of a run (hexadecimal and base 36 in either case,
+base 32, base 64)
 a chi-squared test asks if all characters are equally frequent, a runs test and a serial
 correlation test ask if their order is random.  A run is a discovery if its order passes and
 its frequencies are too even for written language.  How even that is depends on the length, so
@@ -30,8 +31,10 @@ KINDS = ("assign", "access", "hex", "random")
 # alphabet are equal.
 ENCODINGS = (
     ("0123456789abcdef", 0.12),
+    ("0123456789ABCDEF", 0.12),
     ("ABCDEFGHIJKLMNOPQRSTUVWXYZ234567", 0.075),
     ("0123456789abcdefghijklmnopqrstuvwxyz", 0.07),
+    ("0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZ", 0.07),
     ("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/", 0.065),
 )
 LENGTH_CLASSES = (20, 32, 64, 128)
