@@ -7,7 +7,8 @@ for every complete epoch; the rest of the target is filled in sampling order up
 
 The order is only needed where the budget runs out.  Sizes are summed for each source and slice
 of the order, a running sum over the slices finds the slice that crosses the budget, and only
-that slice is sorted.  A source of any size therefore never meets in one task, and the mix is
+that slice is sorted.  Slices are cut at quantiles of the measured order, so each holds about the
+same number of documents whatever their weights.  A source of any size therefore never meets in one task, and the mix is
 described by one row for each source.
 """
 
@@ -15,6 +16,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -35,8 +38,9 @@ def quality_weight(text: Column) -> Column:
 def draws(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
     """``row`` (the document as a struct), ``source``, ``size`` in words and ``draw``.
 
-    ``draw`` lies between 0 and 1 and rises with the sampling order; it depends on nothing but
-    the row's id and text.
+    ``draw`` rises with the sampling order and depends on nothing but the row's id and text.  It
+    is a struct of the exponential number ``at``, the id and a hash of the text, so only repeated
+    rows are equal.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     hashed = F.xxhash64(F.col(id_col), text)
@@ -45,10 +49,22 @@ def draws(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", sourc
         F.struct("*").alias("row"),
         F.col(source_col).alias("source"),
         F.regexp_count(text, F.lit(WORD_PATTERN)).cast("long").alias("size"),
-        (1 - F.pow(uniform, 1 / quality_weight(text))).alias("draw"),
+        F.struct((-F.log(uniform) / quality_weight(text)).alias("at"), F.col(id_col).alias("id"), F.xxhash64(text).alias("text")).alias("draw"),
     )
 
 
+def slice_of(drawn: DataFrame) -> Column:
+    """The slice of each ``draw.at``: about one in ``SLICES`` of all rows; the bounds leave the executors."""
+    cuts = [k / SLICES for k in range(1, SLICES)]
+    bounds = np.array(drawn.agg(F.percentile_approx("draw.at", cuts, 4 * SLICES)).first()[0] or [], float)
+
+    @F.arrow_udf("int")
+    def place(at: pa.Array) -> pa.Array:
+        return pa.array(np.searchsorted(bounds, at.to_numpy(zero_copy_only=False), "right"), pa.int32())
+
+    return place(F.col("draw.at"))
+
+
 def source_targets(sizes: DataFrame, weights: Sequence[float], share: float, most: float) -> DataFrame:
     """Adds ``target`` to one row for each source (``source``, ``source_size``).
 
@@ -79,9 +95,10 @@ def mix_plan(
     """One row for each source: its target, complete ``epochs`` and where sampling stops.
 
     Documents with a ``draw`` below ``stop`` are taken once more; those at ``stop`` (one, or
-    repeated rows) share the ``rest`` of the budget as their first words.
+    repeated rows) share the ``rest`` of the budget as their first words.  Without a budget
+    ``stop`` is null.
     """
-    drawn = drawn.select("source", "size", "draw", F.least(F.floor(F.col("draw") * SLICES), F.lit(SLICES - 1)).alias("slice"))
+    drawn = drawn.select("source", "size", "draw", slice_of(drawn).alias("slice"))
     slices = drawn.groupBy("source", "slice").agg(F.sum("size").alias("words"))
     targets = source_targets(slices.groupBy("source").agg(F.sum("words").alias("source_size")), weights, share, most)
     budgets = targets.withColumn("epochs", F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)).withColumn(
@@ -108,8 +125,8 @@ def mix_plan(
         "source",
         "source_size",
         "target",
-        "epochs",
-        F.coalesce("stop", F.when(F.col("budget") > 0, F.lit(2.0)).otherwise(F.lit(-1.0))).alias("stop"),
+        (F.col("epochs") + F.when(F.col("stop").isNull() & (F.col("budget") > 0), 1).otherwise(0)).alias("epochs"),
+        "stop",
         F.coalesce("rest", F.lit(0)).alias("rest"),
     )
 
@@ -117,7 +134,7 @@ def mix_plan(
 def taken_words(drawn: DataFrame, plan: DataFrame) -> DataFrame:
     """``drawn`` with its source's plan and ``taken``: the words that the mix takes of each row."""
     plan = plan.withColumnRenamed("source", "of")
-    extra = F.when(F.col("draw") < F.col("stop"), F.col("size")).when(F.col("draw") == F.col("stop"), F.col("rest")).otherwise(0)
+    extra = F.when(F.col("draw") < F.col("stop"), F.col("size")).when(F.col("draw") == F.col("stop"), F.least("rest", "size")).otherwise(0)
     joined = drawn.join(plan, F.col("source").eqNullSafe(F.col("of")))
     return joined.withColumn("taken", (F.col("epochs") * F.col("size") + extra).cast("long")).drop("of")
 
