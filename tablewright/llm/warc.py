@@ -1,7 +1,8 @@
 """Web archives: WARC records in Zstandard frames that share a dictionary.
 
-An archive starts with a skippable frame that holds the dictionary; every record follows as a
-frame of its own, so a reader decodes one record at a time.  Pages with equal payloads are
+An archive starts with a skippable frame that holds the dictionary, which may be compressed itself
+or missing in archives of others; every record follows as a frame of its own, so a reader decodes
+one record at a time.  Pages with equal payloads are
 stored once: the others become ``revisit`` records that refer to the stored one.
 
 Archives are written and read by the tasks themselves, as streams on the file system that holds
@@ -27,6 +28,7 @@ from pyspark.sql import functions as F
 from tablewright.session import ensure_checkpoint_dir, filesystem_uri, new_output_path
 
 SKIPPABLE = 0x184D2A5D  # magic number of the skippable frame that holds the dictionary
+COMPRESSED = b"\x28\xb5\x2f\xfd"  # magic number of Zstandard frames
 DICTIONARY_BYTES = 32 * 1024
 SAMPLE_RECORDS = 300
 ARCHIVE_BYTES = 256 * 1024 * 1024
@@ -34,6 +36,7 @@ READ_BYTES = 32 * 1024
 LEAST_REVISIT = 1000  # smaller payloads are always stored
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 RECORD = "page_id string, url string, record_type string, payload_bytes long, payload_digest string, refers_to string, payload binary, problem string"
+_CHUNK = re.compile(rb"([0-9A-Fa-f]+)[^\r\n]*\r\n")
 _RECORD_FIELDS = pa.schema(
     [("page_id", pa.string()), ("url", pa.string()), ("record_type", pa.string()), ("payload_bytes", pa.int64()),
      ("payload_digest", pa.string()), ("refers_to", pa.string()), ("payload", pa.binary()), ("problem", pa.string())]
@@ -61,10 +64,46 @@ def record(page_id: str | None, url: str | None, payload: bytes, refers_to: str
     return "\r\n".join(lines).encode() + b"\r\n\r\n" + block + b"\r\n\r\n"
 
 
+def unchunked(body: bytes) -> bytes:
+    """The payload of a body sent in chunks; a body without chunks, as some writers keep it, as it is."""
+    parts, at = [], 0
+    while found := _CHUNK.match(body, at):
+        size = int(found[1], 16)
+        if not size:
+            return b"".join(parts)
+        parts.append(body[found.end() : found.end() + size])
+        at = found.end() + size + 2
+        if body[at - 2 : at] != b"\r\n":
+            break
+    return body
+
+
+def matches_digest(digest: str, *payloads: bytes) -> bool:
+    """Whether one of ``payloads`` has the labelled digest, in base 32 or hexadecimal; true for unknown algorithms."""
+    algorithm, _, value = digest.partition(":")
+    algorithm = algorithm.lower().replace("-", "")
+    if algorithm not in ("md5", "sha1", "sha256", "sha512"):
+        return True
+    found = [hashlib.new(algorithm, payload).digest() for payload in payloads]
+    return any(value.lower() == x.hex() or value.upper().rstrip("=") == base64.b32encode(x).decode().rstrip("=") for x in found)
+
+
+def sha1_hex(digest: str | None) -> str | None:
+    """A labelled SHA-1 digest in hexadecimal; null for any other."""
+    algorithm, _, value = (digest or "").partition(":")
+    if algorithm.lower().replace("-", "") != "sha1":
+        return None
+    return value.lower() if len(value) == 40 else base64.b32decode(value.upper()).hex()
+
+
 def parse_record(data: bytes) -> dict:
-    """The fields of one record; raises ``ValueError`` for a wrong header, length or digest."""
+    """The fields of one record; raises ``ValueError`` for a wrong header, length or digest.
+
+    The payload of an HTTP response is its body, that of any other record its whole block.  The
+    length and digest of a response are checked if it has them and is neither cut nor a segment.
+    """
     head, found, rest = data.partition(b"\r\n\r\n")
-    version, *lines = head.decode().split("\r\n")
+    version, *lines = re.sub(r"\r\n[ \t]+", " ", head.decode()).split("\r\n")
     if not found or version not in ("WARC/1.0", "WARC/1.1"):
         raise ValueError("no WARC header")
     fields = {name.lower(): value.strip() for name, _, value in (line.partition(":") for line in lines)}
@@ -74,15 +113,23 @@ def parse_record(data: bytes) -> dict:
     length = int(fields["content-length"])
     if rest[length:] != b"\r\n\r\n":
         raise ValueError(f"the block does not have {length} bytes")
-    http, _, payload = rest[:length].partition(b"\r\n\r\n")
-    size = int(re.search(rb"(?i)\r\ncontent-length: *(\d+)", http)[1])
-    digest = base64.b32decode(fields["warc-payload-digest"].removeprefix("sha1:")).hex()
+    payload, size, digest = rest[:length], None, fields.get("warc-payload-digest")
     revisit = fields["warc-type"] == "revisit"
-    if not revisit and len(payload) != size:
-        raise ValueError(f"the payload has {len(payload)} bytes, not {size}")
-    if not revisit and hashlib.sha1(payload).hexdigest() != digest:
-        raise ValueError("the payload does not match its digest")
-    name = lambda key: fields[key].removeprefix("<urn:page:").removesuffix(">") or None if key in fields else None
+    if fields["warc-type"] in ("response", "revisit") and payload.startswith(b"HTTP/"):
+        http, body = (re.split(rb"\r?\n\r?\n", payload, maxsplit=1) + [b""])[:2]
+        chunked = re.search(rb"(?im)^transfer-encoding:.*chunked", http)
+        given = None if chunked else re.search(rb"(?im)^content-length:[ \t]*(\d+)", http)
+        size, payload = int(given[1]) if given else None, unchunked(body) if chunked else body
+        stored = None if revisit else hashlib.sha1(payload).hexdigest()
+        if stored and not fields.keys() & {"warc-truncated", "warc-segment-number"}:
+            if given and len(payload) != size:
+                raise ValueError(f"the payload has {len(payload)} bytes, not {size}")
+            if digest and sha1_hex(digest) != stored and not matches_digest(digest, payload, body):
+                raise ValueError("the payload does not match its digest")
+    else:
+        stored = None if revisit else hashlib.sha1(payload).hexdigest()
+    size, digest = (size, sha1_hex(digest)) if revisit else (len(payload), stored)
+    name = lambda key: fields[key].removeprefix("<").removesuffix(">").removeprefix("urn:page:") or None if key in fields else None
     return {
         "page_id": name("warc-record-id"), "url": fields.get("warc-target-uri") or None, "record_type": fields["warc-type"],
         "payload_bytes": size, "payload_digest": digest, "refers_to": name("warc-refers-to"), "payload": None if revisit else payload, "problem": None,
@@ -132,11 +179,18 @@ class ArchiveWriter:
 
 def read_archive(stream) -> Iterator[bytes]:
     """The records of one archive, a frame at a time."""
-    magic, size = struct.unpack("<II", stream.read(8))
-    if magic != SKIPPABLE:
-        raise ValueError("the archive does not start with a dictionary")
-    decompressor = zstandard.ZstdDecompressor(dict_data=zstandard.ZstdCompressionDict(stream.read(size)))
-    data = stream.read(READ_BYTES)
+    start = stream.read(8)
+    magic, size = struct.unpack("<II", start)
+    if magic == SKIPPABLE:
+        content = stream.read(size)
+        if content.startswith(COMPRESSED):
+            content = zstandard.ZstdDecompressor().decompressobj().decompress(content)
+        decompressor = zstandard.ZstdDecompressor(dict_data=zstandard.ZstdCompressionDict(content))
+        data = stream.read(READ_BYTES)
+    elif start.startswith(COMPRESSED):
+        decompressor, data = zstandard.ZstdDecompressor(), start + stream.read(READ_BYTES)
+    else:
+        raise ValueError("the archive starts with neither a dictionary nor a record")
     while data:
         frame, parts = decompressor.decompressobj(), []
         while True:
