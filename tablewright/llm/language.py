@@ -31,6 +31,7 @@ SAMPLE_WINDOWS = 6
 LANDMARKS = 320
 RIDGE = 0.05
 SHARPNESS = 5.0
+STRANGERS = 0.001  # share of held-out labelled texts that are less like their language than the limit
 
 _FOLD = np.arange(256, dtype=np.uint32)
 _FOLD[65:91] += 32
@@ -115,20 +116,23 @@ def train(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", l
 
 
 def identify(text: Column, model: LanguageModel | None) -> Column:
-    """``lang_pred`` and ``score`` (0 to 1) of each text as a struct.
+    """``lang_pred``, ``score`` (0 to 1) and ``likeness`` of each text as a struct.
 
-    A text that is null or has no letter is ``und`` with score 0, and so is all text without a model.
+    The score compares the known languages with each other.  ``likeness`` is the regression value
+    of the best one, which is low for a text in none of them.  A text that is null or has no letter
+    is ``und`` with score 0 and no likeness, and so is all text without a model.
     """
 
-    @F.arrow_udf("struct<lang_pred:string,score:double>")
+    @F.arrow_udf("struct<lang_pred:string,score:double,likeness:double>")
     def predicted(column: pa.Array) -> pa.Array:
-        names, scores = [], []
+        names, scores, likeness = [], [], []
         for block in blocks(column, BLOCK_BYTES // 4):
             texts = block.fill_null("").cast(pa.binary()).to_pylist()
             letters = [any(c.isalpha() for c in t.decode()) for t in texts]
             if not model or not any(letters):
                 names += [UNKNOWN] * len(texts)
                 scores += [0.0] * len(texts)
+                likeness += [None] * len(texts)
                 continue
             counts = [max(1, -(-len(t) // WINDOW)) for t in texts]
             firsts = np.cumsum(counts) - counts
@@ -145,7 +149,9 @@ def identify(text: Column, model: LanguageModel | None) -> Column:
             best = means.argmax(1)
             names += [model.languages[i] if some else UNKNOWN for i, some in zip(best, letters)]
             scores += [float(x) if some else 0.0 for x, some in zip(1 / odds.sum(1), letters)]
-        return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(scores, pa.float64())], names=["lang_pred", "score"])
+            likeness += [float(x) if some else None for x, some in zip(means.max(1), letters)]
+        arrays = [pa.array(names, pa.string()), pa.array(scores, pa.float64()), pa.array(likeness, pa.float64())]
+        return pa.StructArray.from_arrays(arrays, names=["lang_pred", "score", "likeness"])
 
     return predicted(text)
 
@@ -163,10 +169,21 @@ def document_languages(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     """
     model = train(docs.where(~is_held_out(id_col, 5)), id_col, text_col, label_col)
     found = docs.select(F.col(id_col).alias("doc_id"), is_held_out(id_col, 5).alias("held_out"), identify(F.col(text_col), model).alias("found"))
-    return found.select("doc_id", "held_out", "found.*")
+    return found.select("doc_id", "held_out", "found.lang_pred", "found.score")
 
 
 def in_known_language(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "lang") -> DataFrame:
-    """The rows of ``docs`` whose text is in a language that their labels teach."""
-    model = train(docs, id_col, text_col, label_col)
-    return docs.where(identify(F.col(text_col), model)["lang_pred"] != UNKNOWN)
+    """The rows of ``docs`` whose text is in a language that their labels teach.
+
+    A text with a label is in a known language if it has a letter.  Any other must be as much like
+    one as nearly all labelled texts are to a model that was not trained on them; without such
+    texts, or with labels of one language only, there is nothing to measure that by and a letter is
+    enough.
+    """
+    held_out, labelled = is_held_out(id_col, 5), F.col(label_col).isNotNull()
+    likeness = lambda model: identify(F.col(text_col), model)["likeness"]
+    others = train(docs.where(~held_out), id_col, text_col, label_col)
+    measured = docs.where(held_out & labelled).select(likeness(others).alias("likeness"))
+    limit = measured.agg(F.percentile_approx("likeness", STRANGERS, 100_000)).first()[0]
+    least = F.when(labelled, float("-inf")).otherwise(float("-inf") if limit is None else limit)
+    return docs.where(likeness(train(docs, id_col, text_col, label_col)) >= least)
