@@ -7,9 +7,9 @@ classes, and a class emits its words by their frequency:
     P(text) = P(its classes | hidden Markov model) * product of P(word | class)
 
 The first factor is exact: the forward recursion runs over the whole text and is scaled at each
-token.  Its model starts from a bounded sample and is then trained by Baum-Welch on all
-training documents: every task adds up the expected counts of its documents, and Spark sums
-them.  The second factor needs the count of every word in the corpus.  Words that make up more
+token.  Its model starts from the frequency of each class and is trained by Baum-Welch on all
+training documents until their likelihood settles: every task adds up the expected counts of its
+documents, and Spark sums them.  The second factor needs the count of every word in the corpus.  Words that make up more
 than a set share of all tokens, which limits how many there can be, are looked up in a table
 that goes to every task; all others are joined.
 """
@@ -32,13 +32,11 @@ from tablewright.llm.words import BLOCK_BYTES, Words, blocks
 STATES = 8
 CLASSES = 1024  # the last one is the end
 SEGMENT = 64  # tokens that are trained on together
-SAMPLE_DOCUMENTS = 1500  # of the first model
-SAMPLE_SEGMENTS = 6  # of each of them
-SAMPLE_ROUNDS = 12
-CORPUS_ROUNDS = 2
+SETTLED = 1e-4  # gain in log-likelihood for each token that ends the training
 COMMON_SHARE = 2.0**-19  # so at most 2^19 words are common
 SMOOTHING = 0.1
 READ_BYTES = 2 * BLOCK_BYTES
+TOKEN_BYTES = BLOCK_BYTES  # of classes, two for each token
 
 
 def word_classes(words: Words) -> np.ndarray:
@@ -75,7 +73,10 @@ class HiddenModel:
         )
 
     def expected_counts(self, tokens: np.ndarray, starts: np.ndarray, sizes: np.ndarray, opens: np.ndarray) -> np.ndarray:
-        """One Baum-Welch step over segments; ``opens`` marks those that open a text."""
+        """One Baum-Welch step over segments; ``opens`` marks those that open a text.
+
+        The last number is the log-likelihood of the segments.
+        """
         order = np.argsort(-sizes, kind="stable")
         starts, sizes, opens = starts[order], sizes[order], opens[order]
         active = np.searchsorted(-sizes, -np.arange(1, int(sizes[0]) + 1), "right").tolist()
@@ -98,7 +99,7 @@ class HiddenModel:
         every = np.concatenate(shares)
         classes = np.concatenate([tokens[starts[:n] + t] for t, n in enumerate(active)])
         uses = [np.bincount(classes, every[:, s], CLASSES) for s in range(STATES)]
-        return np.concatenate([shares[0][opens].sum(0), every.sum(0), (moves * self.moves).ravel(), *uses])
+        return np.concatenate([shares[0][opens].sum(0), every.sum(0), (moves * self.moves).ravel(), *uses, [np.log(np.concatenate(scales)).sum()]])
 
     def log_likelihood(self, tokens: np.ndarray, first: np.ndarray) -> np.ndarray:
         """Natural logarithm of the probability of each text, by the scaled forward recursion."""
@@ -125,52 +126,61 @@ def segments(first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return starts, np.minimum(np.repeat(first[1:], pieces) - starts, SEGMENT), place == 0
 
 
-def first_model(training: DataFrame) -> HiddenModel:
-    """Baum-Welch on a bounded sample: some segments of documents picked by a hash of their text."""
+def first_model(uses: np.ndarray) -> HiddenModel:
+    """States that tend to stay and emit classes by their ``uses`` in the corpus, each in a fixed random shape."""
+    shape = np.random.default_rng(7).uniform(0.3, 1.7, (STATES, CLASSES))
+    return HiddenModel.from_counts(np.concatenate([np.ones(2 * STATES), (np.eye(STATES) * 20 + 1).ravel(), ((uses + 0.1) * shape).ravel()]))
+
+
+def token_classes(training: DataFrame) -> DataFrame:
+    """``tokens``: the classes of each text and its end, as 16-bit numbers."""
 
-    @F.arrow_udf("array<array<int>>")
-    def picked(column: pa.Array) -> pa.Array:
+    @F.arrow_udf("binary")
+    def read(column: pa.Array) -> pa.Array:
         out = []
         for block in blocks(column, READ_BYTES):
             words = Words(block, lower=True)
             tokens, first = with_ends(words, word_classes(words))
-            for a, b in zip(first, first[1:]):
-                starts = range(a, b, SEGMENT)
-                out.append([tokens[s : min(s + SEGMENT, b)].tolist() for s in starts[:: -(-len(starts) // SAMPLE_SEGMENTS)]])
-        return pa.array(out, pa.list_(pa.list_(pa.int32())))
-
-    drawn = F.xxhash64("text")
-    last = training.select(drawn.alias("drawn")).orderBy("drawn").limit(SAMPLE_DOCUMENTS).agg(F.max("drawn")).first()[0]
-    sample = training.where(drawn <= F.lit(last)).orderBy(drawn).limit(SAMPLE_DOCUMENTS).select(picked("text").alias("s")).collect() if last is not None else []
-    parts = [(part, i == 0) for row in sample for i, part in enumerate(row["s"])]
-    sizes = np.array([len(p) for p, _ in parts], np.int64)
-    tokens = np.array([c for p, _ in parts for c in p], np.int64)
-    shape = np.random.default_rng(7)
-    usual = np.bincount(tokens, minlength=CLASSES) + 0.1
-    model = HiddenModel.from_counts(
-        np.concatenate([np.ones(2 * STATES), (np.eye(STATES) * 20 + 1).ravel(), (usual * shape.uniform(0.3, 1.7, (STATES, CLASSES))).ravel()])
-    )
-    for _ in range(SAMPLE_ROUNDS if parts else 0):
-        model = HiddenModel.from_counts(model.expected_counts(tokens, np.cumsum(sizes) - sizes, sizes, np.array([o for _, o in parts])))
-    return model
+            data = tokens.astype("<u2").tobytes()
+            out += [data[2 * a : 2 * b] for a, b in zip(first, first[1:])]
+        return pa.array(out, pa.binary())
+
+    return training.select(read("text").alias("tokens"))
 
 
-def corpus_round(training: DataFrame, model: HiddenModel) -> HiddenModel:
-    """One Baum-Welch step over all training documents; each task returns one set of counts."""
+def corpus_round(texts: DataFrame, model: HiddenModel) -> tuple[HiddenModel, float]:
+    """One Baum-Welch step over all texts, and their log-likelihood before it.
+
+    Each task returns one set of counts.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = None
         for batch in batches:
-            for block in blocks(batch.column("text"), READ_BYTES):
-                words = Words(block, lower=True)
-                tokens, first = with_ends(words, word_classes(words))
-                found = model.expected_counts(tokens, *segments(first))
+            for block in blocks(batch.column("tokens"), TOKEN_BYTES):
+                parts = block.to_pylist()
+                tokens = np.frombuffer(b"".join(parts), "<u2").astype(np.int64)
+                found = model.expected_counts(tokens, *segments(np.cumsum([0, *map(len, parts)]) // 2))
                 total = found if total is None else total + found
         if total is not None:
             yield pa.RecordBatch.from_pydict({"place": pa.array(range(len(total)), pa.int32()), "n": total})
 
-    summed = training.select("text").mapInArrow(count, "place int, n double").groupBy("place").agg(F.sum("n").alias("n")).toPandas()
-    return HiddenModel.from_counts(summed.sort_values("place")["n"].to_numpy()) if len(summed) else model
+    summed = texts.mapInArrow(count, "place int, n double").groupBy("place").agg(F.sum("n").alias("n")).toPandas()
+    *counts, likelihood = summed.sort_values("place")["n"].to_numpy()
+    return HiddenModel.from_counts(counts), likelihood
+
+
+def trained_model(training: DataFrame, uses: np.ndarray) -> HiddenModel:
+    """Baum-Welch on all training texts until a round gains less than ``SETTLED`` for each token."""
+    model, before = first_model(uses), -math.inf
+    if not uses.any():
+        return model
+    texts = stored(token_classes(training), "token-classes")
+    while True:
+        model, likelihood = corpus_round(texts, model)
+        if likelihood - before < SETTLED * uses.sum():
+            return model
+        before = likelihood
 
 
 def word_counts(training: DataFrame) -> DataFrame:
@@ -201,9 +211,9 @@ def score_texts(spark: SparkSession, rows: DataFrame, training: DataFrame) -> Da
     order = np.argsort(keys)
     keys, uses = np.append(keys[order], np.iinfo(np.int64).max), np.append(common.column("n").to_numpy()[order], 0)
 
-    model = first_model(training)
-    for _ in range(CORPUS_ROUNDS):
-        model = corpus_round(training, model)
+    class_uses = np.zeros(CLASSES)
+    class_uses[classes["class"]], class_uses[-1] = classes["n"], n_texts
+    model = trained_model(training, class_uses)
     inside = np.full(CLASSES, math.log10(SMOOTHING))  # a class never seen emits one unknown word
     inside[classes["class"]] = np.log10(classes["n"] + SMOOTHING * (classes["v"] + 1))
     shared = spark.sparkContext.broadcast((keys, uses, model, inside))
