@@ -10,10 +10,11 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tablewright.llm import exact, html, language, mixing, near, packing, quality, scoring, secrets, warc
+from tablewright.llm import exact, html, language, mixing, near, packing, phrases, pieces, quality, scoring, search, secrets, warc
 from tablewright.sources.tables import read_table
 
 TOKENIZER = "word_bpe_49k.json"
+PIECE_MODEL = "piece_bpe_32k.model"
 
 
 def tokenizer_file() -> str:
@@ -69,3 +70,19 @@ def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Every page as it reads back from web archives that store equal payloads once."""
     return warc.archived_pages(read_table(spark, folder, "pages"))
+
+
+def tokenized_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How every document is encoded in SentencePiece ids, and what they decode to."""
+    model = os.path.join(os.environ["TOKENIZER_DIR"], PIECE_MODEL)
+    return pieces.round_trips(read_table(spark, folder, "documents"), model)
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best, to find items that leaked into them."""
+    return search.best_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def document_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """Word pairs and triples of each language that belong together."""
+    return phrases.collocations(read_table(spark, folder, "documents"))

@@ -8,7 +8,7 @@ works on that buffer with array operations, without a Python object for each wor
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -77,18 +77,20 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
 class Words:
     """Positions of the words of a text column; null counts as an empty text.
 
+    ``gaps`` tells which bytes stand between words, ``lower`` maps A to Z to lower case.
+
     ``data``: the bytes of all rows; ``starts`` and ``ends``: where each word lies in them;
     ``first``: for row ``i``, its words are ``first[i]`` to ``first[i + 1]``.
     """
 
-    def __init__(self, column: pa.Array, lower: bool = False):
+    def __init__(self, column: pa.Array, lower: bool = False, gaps: Callable[[np.ndarray], np.ndarray] = is_space):
         column = column.fill_null("").cast(pa.large_string())
         offsets = np.frombuffer(column.buffers()[1], np.int64)[column.offset : column.offset + len(column) + 1]
         raw = column.buffers()[2]
         data = np.frombuffer(raw, np.uint8)[offsets[0] : offsets[-1]] if raw else np.zeros(0, np.uint8)
         self.offsets = offsets - offsets[0]
         self.data = data + np.uint8(32) * ((data - np.uint8(65)) < 26).view(np.uint8) if lower else data
-        space = is_space(data)
+        space = gaps(data)
         begins = ~space
         begins[1:] &= space[:-1]
         rows = self.offsets[:-1][self.offsets[:-1] < len(data)]
