@@ -19,13 +19,12 @@ from array import array
 from collections.abc import Callable, Sequence
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
-from tablewright.llm.words import BLOCK_BYTES, Words, blocks
+from tablewright.llm.words import Words, blocks
 from tablewright.session import ensure_checkpoint_dir
 
 SEQUENCE_TOKENS = 4096
@@ -80,7 +79,7 @@ def word_encoder(definition: str) -> Callable[[pa.Array], tuple[np.ndarray, np.n
             words = Words(column)
             _, first, which = np.unique(words.hashes(), return_index=True, return_inverse=True)
             raw, ids = words.data.tobytes(), []
-            if len(known) + len(first) > CACHED_WORDS:
+            if len(known) + len(stems) + len(first) > CACHED_WORDS:
                 known.clear()
                 stems.clear()
             for start, end in zip(words.starts[first].tolist(), words.ends[first].tolist()):
@@ -112,7 +111,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, end_id: int = 1, most: in
     def cut(column: pa.Array) -> pa.Array:
         encode, end = word_encoder(definition), np.array([end_id], "<u4")
         lengths, checks, offsets = [], [], [0]
-        for block in blocks(column, 4 * BLOCK_BYTES):
+        for block in blocks(column):
             ids, counts = encode(block)
             for stop, count in zip(np.cumsum(counts).tolist(), counts.tolist()):
                 whole = np.append(ids[stop - count : stop], end)
@@ -217,10 +216,14 @@ def packed_sequences(
 
     def arrange(table: pa.Table) -> pa.Table:
         lengths = table.column("length").to_pylist()
-        placed = pd.DataFrame({"sequence": pack(lengths, most), "length": lengths})
-        offsets = placed.groupby("sequence")["length"].cumsum() - placed["length"]
+        sequence, sizes = np.array(pack(lengths, most), np.int64), np.array(lengths, np.int64)
+        order = np.argsort(sequence, kind="stable")
+        before = np.cumsum(sizes[order]) - sizes[order]
+        opens = np.flatnonzero(np.diff(sequence[order], prepend=-1))
+        offsets = np.empty_like(sizes)
+        offsets[order] = before - np.repeat(before[opens], np.diff(opens, append=len(order)))
         columns = [table.column(f.name) for f in schema.fields[:5]]
-        return pa.Table.from_arrays([*columns, pa.array(placed["sequence"], pa.int32()), pa.array(offsets, pa.int64())], names=schema.names)
+        return pa.Table.from_arrays([*columns, pa.array(sequence, pa.int32()), pa.array(offsets, pa.int64())], names=schema.names)
 
     return dealt.groupBy("pack").applyInArrow(arrange, schema).select(
         "doc_id",

@@ -33,6 +33,7 @@ COVERED = 50  # percent of a phrase's occurrences inside a longer one that make
 MOST_BITS = 28
 BITS_EACH = 8  # of the table, for each candidate
 SALTS = 64
+READ_BYTES = BLOCK_BYTES // 2  # the arrays take about a hundred times as much
 NO_LANG = "und"
 
 
@@ -94,7 +95,7 @@ class Phrases:
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[Phrases]:
     for batch in batches:
         start, langs = 0, batch.column("lang")
-        for block in blocks(batch.column("text"), BLOCK_BYTES):
+        for block in blocks(batch.column("text"), READ_BYTES):
             yield Phrases(block, langs.slice(start, len(block)))
             start += len(block)
 
