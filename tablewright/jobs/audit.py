@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.operators import audit as A
+from tablewright.operators import snapshots as S
 from tablewright.session import new_output_path
 from tablewright.sinks.versions import write_version
 from tablewright.sources.tables import read_table
@@ -161,6 +162,24 @@ def feed_field_changes(spark: SparkSession, folder: str) -> DataFrame:
     return changes.distinct()
 
 
+def feed_upsert_snapshot(spark: SparkSession, folder: str, snapshots: str | None = None) -> DataFrame:
+    """The employee snapshot with the change feed applied, stored as the newest version of ``snapshots``."""
+    employee, feed = read_table(spark, folder, "employee"), read_table(spark, folder, "employee_feed")
+    merged = S.apply_feed(employee, feed, "before", "after", EMPLOYEE_KEY, ["modified_at", "change_id"])
+    return spark.read.parquet(write_version(merged, snapshots or new_output_path(spark, "feed_snapshot")))
+
+
+def employee_validity_history(spark: SparkSession, folder: str) -> DataFrame:
+    """The version history as a dimension table: one row per employee and period without a change."""
+    versions = read_table(spark, folder, "employee_versions")
+    return S.validity_periods(versions, EMPLOYEE_KEY, "changed_at", "version_id", EMPLOYEE_WATCHED)
+
+
+def employee_unlogged_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Employees that were inserted, deleted or moved to another id, which an update audit never logs."""
+    return S.unlogged_changes(*_snapshots(spark, folder), "id", EMPLOYEE_WATCHED)
+
+
 _SNAPSHOT_PAIRS = """
 WITH j AS (
   SELECT b.id, b.name AS o_name, a.name AS n_name, b.salary AS o_salary, a.salary AS n_salary,
@@ -348,3 +367,53 @@ SELECT DISTINCT * FROM (
   UNION ALL SELECT change_id, after.id, modified_at, 'department_id', CAST(before.department_id AS VARCHAR), CAST(after.department_id AS VARCHAR) FROM e WHERE before.department_id <> after.department_id
 ) c
 """
+
+# Each id's last event decides: its new image, or no row if the employee moved away.
+FEED_UPSERT_SNAPSHOT_SQL = """
+WITH touched AS (
+  SELECT before.id AS id, modified_at, change_id, after FROM employee_feed
+  UNION ALL SELECT after.id, modified_at, change_id, after FROM employee_feed
+),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY modified_at DESC, change_id DESC) AS rn FROM touched WHERE id IS NOT NULL
+)
+SELECT after.id AS id, after.name AS name, after.salary AS salary, after.gender AS gender, after.department_id AS department_id
+FROM ranked WHERE rn = 1 AND after.id = id
+UNION ALL SELECT id, name, salary, gender, department_id FROM employee WHERE id NOT IN (SELECT id FROM ranked)
+"""
+
+# Versions that differ from the one before start a period, which lasts until the next start.
+EMPLOYEE_VALIDITY_HISTORY_SQL = """
+WITH v AS (
+  SELECT id, changed_at, {'a': name, 'b': salary, 'c': gender, 'd': department_id} AS image,
+         row_number() OVER (PARTITION BY id, changed_at ORDER BY version_id DESC) AS rn
+  FROM employee_versions
+),
+p AS (
+  SELECT id, changed_at, image, lag(image) OVER (PARTITION BY id ORDER BY changed_at) AS before,
+         row_number() OVER (PARTITION BY id ORDER BY changed_at) AS place
+  FROM v WHERE rn = 1
+),
+s AS (
+  SELECT * FROM p WHERE place = 1 OR image.a IS DISTINCT FROM before.a OR image.b IS DISTINCT FROM before.b
+    OR image.c IS DISTINCT FROM before.c OR image.d IS DISTINCT FROM before.d
+)
+SELECT id, changed_at AS valid_from, lead(changed_at) OVER (PARTITION BY id ORDER BY changed_at) AS valid_to,
+       image.a AS name, image.b AS salary, image.c AS gender, image.d AS department_id
+FROM s
+"""
+
+# Ids in one snapshot only; equal values held by one gone and one new row make them one move.
+EMPLOYEE_UNLOGGED_CHANGES_SQL = """
+WITH g AS (SELECT *, count(*) OVER (PARTITION BY name, salary, gender, department_id) AS n FROM employee WHERE id NOT IN (SELECT id FROM employee_new)),
+c AS (SELECT *, count(*) OVER (PARTITION BY name, salary, gender, department_id) AS n FROM employee_new WHERE id NOT IN (SELECT id FROM employee)),
+m AS (
+  SELECT g.id AS old_id, c.id AS new_id, g.name, g.salary, g.gender, g.department_id FROM g JOIN c
+  ON g.name IS NOT DISTINCT FROM c.name AND g.salary IS NOT DISTINCT FROM c.salary AND g.gender IS NOT DISTINCT FROM c.gender
+    AND g.department_id IS NOT DISTINCT FROM c.department_id
+  WHERE g.n = 1 AND c.n = 1
+)
+SELECT 'moved' AS change, * FROM m
+UNION ALL SELECT 'deleted', id, NULL, name, salary, gender, department_id FROM g WHERE id NOT IN (SELECT old_id FROM m)
+UNION ALL SELECT 'inserted', NULL, id, name, salary, gender, department_id FROM c WHERE id NOT IN (SELECT new_id FROM m)
+"""

@@ -10,6 +10,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablewright.jobs.audit import VOLUME_KEY, VOLUME_LOAD_COLUMNS
 from tablewright.operators import export as E
 from tablewright.operators import mapping as M
 from tablewright.session import new_output_path
@@ -133,6 +134,18 @@ def mapped_export_all(spark: SparkSession, folder: str, documents: str | None =
     return result
 
 
+def volume_delta_export(spark: SparkSession, folder: str, documents: str | None = None) -> DataFrame:
+    """For each weekly load the forecasts that are new or changed since they were last delivered.
+
+    The chunks are also appended to the document table.
+    """
+    delta = E.new_or_changed(read_table(spark, folder, VOLUME), VOLUME_KEY, VOLUME_LOAD_COLUMNS)
+    chunks = E.grouped_chunks(E.rows_to_json(delta, keep=["FILE_DATE", ORDER_COLUMN]), "FILE_DATE", ORDER_COLUMN, CHUNK_SIZE)
+    chunks = chunks.checkpoint(eager=True)
+    E.append_documents(chunks, documents or new_output_path(spark, "documents"))
+    return chunks
+
+
 # The JSON record of a volume row: members in code point order, nulls kept,
 # timestamps with milliseconds.
 VOLUME_RECORD_SQL = """json_object(
@@ -190,6 +203,30 @@ SELECT CAST(row_number() OVER (ORDER BY VEHICLE_ID, record) AS INTEGER) AS row_n
 FROM r ORDER BY VEHICLE_ID, record LIMIT 5
 """
 
+# Per load, records that are the first of their series or differ from the row before, in chunks.
+VOLUME_DELTA_EXPORT_SQL = f"""
+WITH v AS (
+  SELECT *, {{'a': SALES_ISO2_COUNTRY_CODE, 'b': VEHICLE_SALES_REGIONAL_ORIGIN, 'c': VEHICLE_SALES_LAST_ACTUAL_DATE,
+    'd': VEHICLE_SALES_FORECAST_PUBLISHED_DATE, 'e': VEHICLE_SALES_MONTHS_IN_MARKET, 'f': VEHICLE_SALES_EOS, 'g': VEHICLE_SALES_SOS,
+    'h': VEHICLE_SALES_VEHICLE_LIFE_CYCLE_IN_MONTHS, 'i': VEHICLE_SALES_VOLUME}}::VARCHAR AS image
+  FROM vehicle_volume
+),
+p AS (
+  SELECT *, lag(image) OVER (
+    PARTITION BY VEHICLE_ID, SALES_ISO2_COUNTRY_CODE, VEHICLE_SALES_PERIOD_DATE
+    ORDER BY FILE_DATE, FROM_DB_DATE, TO_DB_DATE NULLS FIRST, VEHICLE_SALES_REGIONAL_ORIGIN NULLS FIRST,
+      VEHICLE_SALES_LAST_ACTUAL_DATE NULLS FIRST, VEHICLE_SALES_FORECAST_PUBLISHED_DATE NULLS FIRST,
+      VEHICLE_SALES_MONTHS_IN_MARKET NULLS FIRST, VEHICLE_SALES_EOS NULLS FIRST, VEHICLE_SALES_SOS NULLS FIRST,
+      VEHICLE_SALES_VEHICLE_LIFE_CYCLE_IN_MONTHS NULLS FIRST, VEHICLE_SALES_VOLUME NULLS FIRST) AS before
+  FROM v
+),
+r AS (SELECT FILE_DATE, VEHICLE_ID, {VOLUME_RECORD_SQL} AS record FROM p WHERE before IS NULL OR before <> image),
+n AS (SELECT FILE_DATE, record, row_number() OVER (PARTITION BY FILE_DATE ORDER BY VEHICLE_ID, record) AS row_num FROM r)
+SELECT FILE_DATE, (row_num - 1) // 2000 AS chunk_id, CAST(count(*) AS INTEGER) AS record_count,
+       '[' || string_agg(record, ',' ORDER BY row_num) || ']' AS payload
+FROM n GROUP BY FILE_DATE, (row_num - 1) // 2000
+"""
+
 # The volume fact's dictionary row.
 MAPPING_FOR_TABLE_SQL = "SELECT * FROM mapping_dictionary WHERE table_name = 'vehicle_volume'"
 

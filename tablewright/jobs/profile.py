@@ -6,8 +6,10 @@ Jobs that store their result replace what ``table`` holds; without a path the ta
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tablewright.operators import profile as P
+from tablewright.operators import relations as R
 from tablewright.session import new_output_path
 from tablewright.sources.tables import read_table
 
@@ -17,6 +19,7 @@ VERSIONS = "employee_versions"
 
 # The weekly load date of the volume fact.
 LOAD_DATE_COLUMN = "FILE_DATE"
+LATE_DAYS = 30
 
 
 def column_distinct_profile(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
@@ -82,6 +85,34 @@ def approx_combination_profile(spark: SparkSession, folder: str) -> DataFrame:
     return P.approx_combination_counts(read_table(spark, folder, VOLUME), max_size=3)
 
 
+def column_dependencies(spark: SparkSession, folder: str) -> DataFrame:
+    """Which columns of the volume fact determine which others, and how many rows break each rule."""
+    return R.column_dependencies(read_table(spark, folder, VOLUME))
+
+
+def foreign_key_search(spark: SparkSession, folder: str) -> DataFrame:
+    """For each two columns of the same type, whether one could refer to the other."""
+    tables = (EMPLOYEE, "employee_new", VERSIONS, VOLUME)
+    return R.foreign_keys({t: read_table(spark, folder, t) for t in tables})
+
+
+def text_spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Texts of the volume fact and the version history that are spelled in several ways."""
+    found = [
+        R.spelling_variants(read_table(spark, folder, t)).select(F.lit(t).alias("table_name"), "*") for t in (VOLUME, VERSIONS)
+    ]
+    return found[0].unionByName(found[1])
+
+
+def volume_late_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """How many rows of each weekly load reached the warehouse more than 30 days late."""
+    delay = F.datediff(F.col("FROM_DB_DATE").cast("date"), LOAD_DATE_COLUMN)
+    late = F.col("FROM_DB_DATE") > F.col(LOAD_DATE_COLUMN).cast("timestamp_ntz") + F.expr(f"INTERVAL {LATE_DAYS} DAYS")
+    return read_table(spark, folder, VOLUME).groupBy(LOAD_DATE_COLUMN).agg(
+        F.count(F.lit(1)).alias("row_count"), F.count_if(late).alias("late_count"), F.max(delay).alias("max_delay_days")
+    )
+
+
 # Exact distinct non-null values and total rows of each volume-fact column, in table order.
 VOLUME_COLUMN_PROFILE_SQL = """
 SELECT 'VEHICLE_ID' AS column_name, count(DISTINCT VEHICLE_ID) AS distinct_count, count(*) AS total_count FROM vehicle_volume
@@ -334,3 +365,45 @@ SELECT string_agg(c.column_name, ', ' ORDER BY c.ci) AS combination_name, CAST(l
 FROM minimal m, unnest(m.idx) AS u(ci) JOIN cols c ON c.ci = u.ci
 GROUP BY m.idx
 """
+
+VOLUME_COLUMNS = (
+    "VEHICLE_ID", "SALES_ISO2_COUNTRY_CODE", "VEHICLE_SALES_REGIONAL_ORIGIN", "VEHICLE_SALES_LAST_ACTUAL_DATE",
+    "VEHICLE_SALES_FORECAST_PUBLISHED_DATE", "VEHICLE_SALES_MONTHS_IN_MARKET", "VEHICLE_SALES_EOS", "VEHICLE_SALES_SOS",
+    "VEHICLE_SALES_VEHICLE_LIFE_CYCLE_IN_MONTHS", "VEHICLE_SALES_PERIOD_DATE", "VEHICLE_SALES_VOLUME", "FILE_DATE",
+    "FROM_DB_DATE", "TO_DB_DATE",
+)
+
+# Rows of a determinant value beyond those with its most frequent dependent value.
+COLUMN_DEPENDENCIES_SQL = " UNION ALL ".join(
+    f"""SELECT '{a}' AS determinant, '{b}' AS dependent, CAST(coalesce(sum(n), 0) AS BIGINT) AS row_count,
+  CAST(coalesce(sum(n - most), 0) AS BIGINT) AS violating_rows
+FROM (SELECT v, sum(n) AS n, max(n) AS most FROM (
+  SELECT {a} AS v, {b}, count(*) AS n FROM vehicle_volume WHERE {a} IS NOT NULL AND {b} IS NOT NULL GROUP BY 1, 2) GROUP BY v)"""
+    for a in VOLUME_COLUMNS
+    for b in VOLUME_COLUMNS
+    if a != b
+)
+
+# Spellings that agree in lower case without outer spaces, with the commonest of each text.
+TEXT_SPELLING_VARIANTS_SQL = """
+WITH t AS (
+  SELECT 'vehicle_volume' AS table_name, 'SALES_ISO2_COUNTRY_CODE' AS column_name, SALES_ISO2_COUNTRY_CODE AS value FROM vehicle_volume
+  UNION ALL SELECT 'vehicle_volume', 'VEHICLE_SALES_REGIONAL_ORIGIN', VEHICLE_SALES_REGIONAL_ORIGIN FROM vehicle_volume
+  UNION ALL SELECT 'employee_versions', 'name', name FROM employee_versions
+  UNION ALL SELECT 'employee_versions', 'gender', gender FROM employee_versions
+),
+c AS (SELECT *, lower(trim(value, ' ')) AS text, count(*) AS row_count FROM t WHERE value IS NOT NULL GROUP BY ALL),
+p AS (
+  SELECT *, first_value(value) OVER (PARTITION BY table_name, column_name, text ORDER BY row_count DESC, value) AS proposed_value,
+         count(*) OVER (PARTITION BY table_name, column_name, text) AS spellings
+  FROM c
+)
+SELECT table_name, column_name, value, row_count, proposed_value FROM p WHERE spellings > 1
+"""
+
+# Rows of each load that arrived more than 30 days after it.
+VOLUME_LATE_ROWS_SQL = """
+SELECT FILE_DATE, count(*) AS row_count, count(*) FILTER (WHERE FROM_DB_DATE > FILE_DATE + INTERVAL 30 DAYS) AS late_count,
+       CAST(max(date_diff('day', FILE_DATE, CAST(FROM_DB_DATE AS DATE))) AS INTEGER) AS max_delay_days
+FROM vehicle_volume GROUP BY FILE_DATE
+"""

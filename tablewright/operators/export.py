@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.json import json_record
 from tablewright.functions.names import col
-from tablewright.plans.ordering import number_rows
+from tablewright.plans.ordering import number_rows, number_within, with_previous
 from tablewright.plans.partitioning import spread
 
 DEFAULT_CHUNK_SIZE = 2000
@@ -99,6 +99,28 @@ def json_chunks(
     return chunk_payloads(numbered, record=record)
 
 
+def new_or_changed(df: DataFrame, series: Sequence[str], order_by: Sequence[str]) -> DataFrame:
+    """Rows that say something new: the first of each series, and those that differ from the one before.
+
+    Rows with the same ``series`` columns, nulls equal, are ordered by ``order_by``, then by all other
+    columns, which are also those compared.  So of repeated rows at most one is left.  Series share one
+    global order cut into ranges, so a long one is spread over many tasks.
+    """
+    compared = [c for c in df.columns if c not in series and c not in order_by]
+    carried = [*series, *compared]
+    local = with_previous(df, [col(c) for c in [*series, *order_by, *compared]], carried, "_before_")
+    same = F.col("_before_exists")
+    for c in carried:
+        same &= col(c).eqNullSafe(col(f"_before_{c}"))
+    return local.where(~same).select(*[col(c) for c in df.columns])
+
+
+def grouped_chunks(records: DataFrame, group: str, order_col: str, size: int = DEFAULT_CHUNK_SIZE) -> DataFrame:
+    """Chunks numbered from 0 within each value of ``group``: the group, ``chunk_id, record_count, payload``."""
+    numbered = number_within(records.select(col(group), col(order_col), "record"), group, [order_col, "record"])
+    return chunk_payloads(numbered.withColumn("chunk_id", F.floor((F.col("row_num") - 1) / size).cast("long")), [group])
+
+
 def documents(chunks: DataFrame) -> DataFrame:
     """Each chunk's payload parsed into one semi-structured value ``raw_data``."""
     return chunks.select(F.parse_json("payload").alias("raw_data"))

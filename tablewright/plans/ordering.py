@@ -95,6 +95,54 @@ def number_rows(df: DataFrame, order: Sequence, partitions: int | None = None, n
     return numbered.drop(_PART, _IDX, _TIE, "_range_start")
 
 
+def number_within(df: DataFrame, group: str, order: Sequence, partitions: int | None = None, name: str = "row_num") -> DataFrame:
+    """Adds ``name``: 1 to n in the order of ``order`` within each value of ``group``.
+
+    All groups are numbered in one global order, from which each group's start is taken off; so a
+    group that holds most of the table is still sorted by many tasks.
+    """
+    numbered = number_rows(df, [group, *order], partitions, name)
+    starts = numbered.groupBy(F.col(group).alias("_group")).agg(F.min(name).alias("_start"))
+    joined = numbered.join(starts, F.col(group).eqNullSafe(F.col("_group")))
+    return joined.withColumn(name, F.col(name) - F.col("_start") + 1).drop("_group", "_start")
+
+
+def beside(local: DataFrame, carry: Sequence[str], prefix: str, step: int) -> DataFrame:
+    """Each row of ranged data with the ``carry`` columns of the row before it (-1) or after it (1).
+
+    ``local`` comes from ``ranged``; rows may have been filtered out since.  The last row of the
+    order gets nulls and ``<prefix>exists`` false.  Inside a range the neighbour comes from a
+    window over that range alone; across a border it comes from a table of one row per range.
+    """
+    w = Window.partitionBy(_PART).orderBy(_IDX)
+    neighbour = F.lag if step < 0 else F.lead
+    moved = local.select(
+        "*",
+        neighbour(F.lit(True)).over(w).alias("_inside"),
+        *[neighbour(F.col(c)).over(w).alias("_near_" + c) for c in carry],
+    )
+    edge = F.max if step < 0 else F.min
+    edges = sorted((r[_PART], r["edge"]) for r in local.groupBy(_PART).agg(edge(_IDX).alias("edge")).collect())
+    pairs = zip(edges, edges[1:]) if step < 0 else zip(edges[1:], edges)
+    # The row at the border of each range, keyed by the range on the other side; one row per range.
+    links = local.sparkSession.createDataFrame(
+        [(part, idx, other) for (part, idx), (other, _) in pairs] or [(-1, -1, -1)], "_from int, _edge long, _other int"
+    )
+    borders = local.join(F.broadcast(links), (F.col(_PART) == F.col("_from")) & (F.col(_IDX) == F.col("_edge"))).select(
+        F.col("_other").alias(_PART), F.lit(True).alias("_border"), *[F.col(c).alias("_border_" + c) for c in carry]
+    )
+    return moved.join(F.broadcast(borders), _PART, "left").select(
+        *[F.col(c) for c in local.columns],
+        *[F.when(F.col("_inside"), F.col("_near_" + c)).otherwise(F.col("_border_" + c)).alias(prefix + c) for c in carry],
+        (F.col("_inside").isNotNull() | F.col("_border").isNotNull()).alias(prefix + "exists"),
+    )
+
+
+def without_ranges(local: DataFrame) -> DataFrame:
+    """Ranged data without the columns that ``ranged`` added."""
+    return local.drop(_PART, _IDX, _TIE)
+
+
 def with_previous(
     df: DataFrame,
     order: Sequence,
@@ -104,31 +152,6 @@ def with_previous(
 ) -> DataFrame:
     """Each row with the ``carry`` columns of the row just before it in the global order.
 
-    The first row gets nulls and ``<prefix>exists`` false.  Inside a range the previous row
-    comes from a window over that range alone; the first row of a range takes the last row of
-    the range before it, from a table holding one row per range.
+    The first row gets nulls and ``<prefix>exists`` false.
     """
-    local = ranged(df, order, partitions)
-    spark = df.sparkSession
-    w = Window.partitionBy(_PART).orderBy(_IDX)
-    lagged = local.select(
-        "*",
-        *[F.lag(F.col(c)).over(w).alias(prefix + c) for c in carry],
-    )
-    sizes = _range_sizes(local)
-    follow = [(part, n - 1, nxt) for (part, n), (nxt, _) in zip(sizes, sizes[1:])]
-    # Last row of each range, keyed by the range that follows it; one row per range.
-    links = spark.createDataFrame(follow or [(-1, -1, -1)], f"{_PART} int, _last long, _next int")
-    tails = local.join(
-        F.broadcast(links), (local[_PART] == links[_PART]) & (local[_IDX] == links["_last"])
-    ).select(
-        F.col("_next").alias(_PART), F.lit(True).alias("_tail_exists"), *[F.col(c).alias("_tail_" + c) for c in carry]
-    )
-    joined = lagged.join(F.broadcast(tails), _PART, "left")
-    first = F.col(_IDX) == 0
-    out = joined.select(
-        *[F.col(c) for c in lagged.columns if not c.startswith(prefix) or c[len(prefix):] not in carry],
-        *[F.when(first, F.col("_tail_" + c)).otherwise(F.col(prefix + c)).alias(prefix + c) for c in carry],
-        (~first | F.col("_tail_exists").isNotNull()).alias(prefix + "exists"),
-    )
-    return out.drop(_PART, _IDX, _TIE)
+    return without_ranges(beside(ranged(df, order, partitions), carry, prefix, -1))
