@@ -9,11 +9,13 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tablewright.jobs.audit import VOLUME_KEY, VOLUME_LOAD_COLUMNS
 from tablewright.operators import export as E
 from tablewright.operators import mapping as M
 from tablewright.session import new_output_path
+from tablewright.sinks.versions import write_version
 from tablewright.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -25,6 +27,25 @@ EXPORT_LOAD_DATE = "2023-12-13"
 CHUNK_SIZE = 2000
 PREVIEW_ROWS = 5
 
+# Columns of the volume fact.
+VOLUME_SCHEMA = (
+    T.StructType()
+    .add("VEHICLE_ID", T.LongType())
+    .add("SALES_ISO2_COUNTRY_CODE", T.StringType())
+    .add("VEHICLE_SALES_REGIONAL_ORIGIN", T.StringType())
+    .add("VEHICLE_SALES_LAST_ACTUAL_DATE", T.DateType())
+    .add("VEHICLE_SALES_FORECAST_PUBLISHED_DATE", T.DateType())
+    .add("VEHICLE_SALES_MONTHS_IN_MARKET", T.IntegerType())
+    .add("VEHICLE_SALES_EOS", T.DateType())
+    .add("VEHICLE_SALES_SOS", T.DateType())
+    .add("VEHICLE_SALES_VEHICLE_LIFE_CYCLE_IN_MONTHS", T.IntegerType())
+    .add("VEHICLE_SALES_PERIOD_DATE", T.DateType())
+    .add("VEHICLE_SALES_VOLUME", T.LongType())
+    .add("FILE_DATE", T.DateType())
+    .add("FROM_DB_DATE", T.TimestampNTZType())
+    .add("TO_DB_DATE", T.TimestampNTZType())
+)
+
 # Tables the export dictionary may name.
 KNOWN_TABLES = (
     "vehicle_volume",
@@ -146,6 +167,16 @@ def volume_delta_export(spark: SparkSession, folder: str, documents: str | None
     return chunks
 
 
+def import_volume_documents(spark: SparkSession, documents: str, dictionary: DataFrame) -> DataFrame:
+    """The volume rows that the document table at ``documents`` holds, typed by the dictionary in reverse."""
+    return M.import_documents(spark.read.parquet(documents), dictionary, VOLUME, VOLUME_SCHEMA)
+
+
+def load_dictionary(dictionary: DataFrame, table: str) -> DataFrame:
+    """A dictionary held as JSON stored as the newest version of the typed dictionary table."""
+    return dictionary.sparkSession.read.parquet(write_version(M.typed_dictionary(dictionary, ids_as_json=True), table))
+
+
 # The JSON record of a volume row: members in code point order, nulls kept,
 # timestamps with milliseconds.
 VOLUME_RECORD_SQL = """json_object(

@@ -1,7 +1,8 @@
 """The export dictionary: one row per exported table naming JSON members for its columns.
 
 Rows hold ``dataset, table_name, namespace, entity, batch_id, batch_run_id`` and ``mapping``,
-an ordered list of ``struct(target_field, source_field)``.  The dictionary is metadata (one row
+an ordered list of ``struct(target_field, source_field)``.  Ids and mapping may also be held as JSON,
+in text or as semi-structured values; ``typed_dictionary`` reads all forms.  The dictionary is metadata (one row
 per table), so the one row of a table may be read on the driver to build the projection;
 table data never is.
 """
@@ -32,16 +33,38 @@ PROBLEMS = (
 )
 
 
+MAPPING_TYPE = "array<struct<target_field:string,source_field:string>>"
+
+
 class MappingError(ValueError):
     """The dictionary cannot drive an export for the requested table."""
 
 
+def typed_dictionary(dictionary: DataFrame, ids_as_json: bool = False) -> DataFrame:
+    """The dictionary with ids as plain text and ``mapping`` as a list of structs, whatever holds them.
+
+    Semi-structured values are read by path, and so is a mapping in JSON text.  Ids in text are plain
+    unless ``ids_as_json``.  Members of a pair are found by their exact name; a missing one is null, and
+    others are passed over.  A null mapping, SQL's or JSON's, stays null.
+    """
+    types = {f.name: f.dataType for f in dictionary.schema.fields}
+
+    def read(name: str, kind: str, as_json: bool):
+        value = F.col(name)
+        if isinstance(types[name], T.VariantType):
+            return F.variant_get(value, "$", kind)
+        return F.variant_get(F.parse_json(value), "$", kind) if as_json and isinstance(types[name], T.StringType) else value
+
+    found = {name: read(name, "string", ids_as_json) for name in ("batch_id", "batch_run_id") if name in types}
+    return dictionary.withColumns({**found, "mapping": read("mapping", MAPPING_TYPE, True)})
+
+
 def mapping_for(dictionary: DataFrame, table_name: str) -> DataFrame:
     """The single dictionary row whose ``table_name`` equals the name exactly.
 
     Raises ``MappingError`` unless exactly one row matches.
     """
-    matched = dictionary.where(F.col("table_name") == F.lit(table_name))
+    matched = typed_dictionary(dictionary).where(F.col("table_name") == F.lit(table_name))
     found = len(matched.take(2))
     if found != 1:
         raise MappingError(
@@ -52,7 +75,7 @@ def mapping_for(dictionary: DataFrame, table_name: str) -> DataFrame:
 
 def mapping_fields(dictionary: DataFrame) -> DataFrame:
     """One row per mapped field: ``table_name, batch_run_id, position, target_field, source_field``."""
-    return dictionary.select(
+    return typed_dictionary(dictionary).select(
         "table_name", "batch_run_id", F.posexplode("mapping").alias("pos", "pair")
     ).select(
         "table_name",
@@ -68,6 +91,7 @@ def mapping_problems(dictionary: DataFrame, table_columns: Mapping[str, Sequence
 
     ``table_columns`` names the known tables and their columns; names match exactly.
     """
+    dictionary = typed_dictionary(dictionary)
     known = F.create_map(
         *[x for name, cols in table_columns.items() for x in (F.lit(name), F.array(*[F.lit(c) for c in cols]))]
     ) if table_columns else F.create_map().cast("map<string,array<string>>")
@@ -180,3 +204,25 @@ def mapped_exports(tables: Mapping[str, DataFrame], rows: Sequence[Row], size: i
     )
     chunked = local.withColumn("chunk_id", F.floor((F.col("row_num") - 1) / F.lit(size)).cast("long"))
     return chunk_payloads(chunked, group_by=["table_name"])
+
+
+def import_documents(documents: DataFrame, dictionary: DataFrame, table_name: str, schema: T.StructType) -> DataFrame:
+    """Exported documents of one table back as typed rows: ``batch_id, batch_run_id`` and its columns.
+
+    ``documents`` holds one array of mapped records in ``raw_data`` per row.  Each member returns to the
+    column that its pair in the dictionary names, in that column's type in ``schema``; columns that no pair
+    names are null.  Repeated records stay.  The array's type is built from the dictionary, so each
+    document is read once, whole, without a schema being guessed.
+    """
+    row = mapping_for(dictionary, table_name).first()
+    pairs = check_mapping_row(row, schema.names)
+    quoted = lambda name: "`" + name.replace("`", "``") + "`"
+    members = [f"{quoted(target)}:{schema[source].dataType.simpleString()}" for target, source in pairs]
+    record = ",".join(["batch:struct<id:string>", "batchRun:struct<id:string>", *members])
+    records = documents.select(F.explode(F.variant_get("raw_data", "$", f"array<struct<{record}>>")).alias("r"))
+    member = {source: F.col("r").getField(target) for target, source in pairs}
+    return records.select(
+        F.col("r.batch.id").alias("batch_id"),
+        F.col("r.batchRun.id").alias("batch_run_id"),
+        *[member.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in schema.fields],
+    )

@@ -26,12 +26,14 @@ def stream_csv_strings(
 ) -> DataFrame:
     """New headed CSV files of ``folder`` as ``file_name`` plus string columns ('' for empty).
 
+    A file whose header names other columns, or in another order, stops the stream with an error.
     ``file_name`` is ``prefix`` plus the file's base name.
     """
     schema = T.StructType([T.StructField(c, T.StringType()) for c in columns])
     reader = (
         spark.readStream.schema(schema)
         .option("header", "true")
+        .option("enforceSchema", "false")
         .option("quote", '"')
         .option("escape", '"')
         .option("mode", "PERMISSIVE")
