@@ -1,9 +1,8 @@
 """Streaming jobs over the tables of a folder, each run to the end of the available input.
 
 Each job starts its query with an ``availableNow`` trigger, waits for it, and returns the
-content of its sink.  Checkpoints and sinks live in fresh folders under the cluster's shared
-checkpoint folder; the operators in ``tablewright.streaming`` take explicit paths for
-long-running use.
+content of its sink.  With the paths of a lasting sink and checkpoint, a later run goes on where the
+last one stopped; without them both are fresh folders under the cluster's shared checkpoint folder.
 """
 
 from __future__ import annotations
@@ -14,7 +13,7 @@ from tablewright.jobs.audit import EMPLOYEE_KEY, EMPLOYEE_WATCHED
 from tablewright.operators.export import rows_to_json
 from tablewright.session import new_output_path
 from tablewright.sources.tables import stream_table
-from tablewright.streaming.audit import feed_changes, upsert_changes
+from tablewright.streaming.audit import feed_changes, read_upsert_log, start_upsert_audit
 from tablewright.streaming.export import start_json_export
 from tablewright.streaming.profile import read_profile, start_profile
 from tablewright.streaming.runner import run_to_end, start
@@ -24,20 +23,22 @@ from tablewright.streaming.runner import run_to_end, start
 MAX_FILES_PER_BATCH = 1000
 
 
-def feed_stream_audit(spark: SparkSession, folder: str) -> DataFrame:
+def feed_stream_audit(spark: SparkSession, folder: str, log: str | None = None, checkpoint: str | None = None) -> DataFrame:
     """The before/after change feed audited as a stream into a lasting audit log."""
     feed = stream_table(spark, folder, "employee_feed", MAX_FILES_PER_BATCH)
     changes = feed_changes(feed, "before", "after", EMPLOYEE_KEY, EMPLOYEE_WATCHED, "change_id", "modified_at")
-    log = new_output_path(spark, "feed_audit_log")
-    run_to_end(start(changes, new_output_path(spark, "feed_audit_checkpoint"), log))
+    log = log or new_output_path(spark, "feed_audit_log")
+    run_to_end(start(changes, checkpoint or new_output_path(spark, "feed_audit_checkpoint"), log))
     return spark.read.parquet(log)
 
 
-def upsert_stream_audit(spark: SparkSession, folder: str) -> DataFrame:
-    """New employee row images audited as a stream, each id's last applied image kept as state."""
-    versions = stream_table(spark, folder, "employee_versions", MAX_FILES_PER_BATCH)
-    changes = upsert_changes(
-        versions,
+def upsert_stream_audit(spark: SparkSession, folder: str, tables: str | None = None, checkpoint: str | None = None) -> DataFrame:
+    """New employee row images audited as a stream, each id's last applied image kept in a table."""
+    tables = tables or new_output_path(spark, "upsert_audit")
+    query = start_upsert_audit(
+        stream_table(spark, folder, "employee_versions", MAX_FILES_PER_BATCH),
+        tables,
+        checkpoint or new_output_path(spark, "upsert_audit_checkpoint"),
         EMPLOYEE_KEY,
         order_by=("changed_at", "version_id"),
         arrival_by=("loaded_at", "version_id"),
@@ -45,29 +46,27 @@ def upsert_stream_audit(spark: SparkSession, folder: str) -> DataFrame:
         carry=["version_id"],
         modified_at="changed_at",
     )
-    log = new_output_path(spark, "upsert_audit_log")
-    run_to_end(start(changes, new_output_path(spark, "upsert_audit_checkpoint"), log))
-    return spark.read.parquet(log)
+    run_to_end(query)
+    return read_upsert_log(spark, tables)
 
 
-def stream_column_profile(spark: SparkSession, folder: str) -> DataFrame:
+def stream_column_profile(spark: SparkSession, folder: str, tables: str | None = None, checkpoints: str | None = None) -> DataFrame:
     """A running exact column profile of the version history read as a stream."""
     versions = stream_table(spark, folder, "employee_versions", MAX_FILES_PER_BATCH)
-    tables = new_output_path(spark, "stream_profile")
-    checkpoints = new_output_path(spark, "stream_profile_checkpoint")
-    for query in start_profile(versions, tables, checkpoints):
+    tables = tables or new_output_path(spark, "stream_profile")
+    for query in start_profile(versions, tables, checkpoints or new_output_path(spark, "stream_profile_checkpoint")):
         run_to_end(query)
     return read_profile(spark, tables, versions.columns)
 
 
-def stream_json_export(spark: SparkSession, folder: str) -> DataFrame:
+def stream_json_export(spark: SparkSession, folder: str, documents: str | None = None, checkpoint: str | None = None) -> DataFrame:
     """Newly arriving volume rows exported as JSON chunks appended to the document table."""
     volume = stream_table(spark, folder, "vehicle_volume", MAX_FILES_PER_BATCH)
-    documents = new_output_path(spark, "stream_documents")
+    documents = documents or new_output_path(spark, "stream_documents")
     query = start_json_export(
         volume,
         documents,
-        new_output_path(spark, "stream_documents_checkpoint"),
+        checkpoint or new_output_path(spark, "stream_documents_checkpoint"),
         records=lambda batch: rows_to_json(batch, keep=["VEHICLE_ID"]),
         order_col="VEHICLE_ID",
     )

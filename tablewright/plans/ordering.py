@@ -18,6 +18,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tablewright.plans.partitioning import spread
 from tablewright.session import ensure_checkpoint_dir
@@ -138,6 +139,31 @@ def beside(local: DataFrame, carry: Sequence[str], prefix: str, step: int) -> Da
     )
 
 
+def running_max(local: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
+    """Adds ``name``: the greatest ``value`` of the earlier rows with the same keys, null for the first.
+
+    ``local`` comes from ``ranged`` with the keys first in its order.  Inside a range a window does it;
+    where a key goes on from earlier ranges, their greatest value comes from a table of one row per range.
+    """
+    key = F.struct(*[F.col(k) for k in keys])
+    w = Window.partitionBy(_PART, *keys).orderBy(_IDX).rowsBetween(Window.unboundedPreceding, -1)
+    tops = local.groupBy(_PART, key.alias("key")).agg(F.max(value).alias("top"), F.max(_IDX).alias("end"))
+    lasts = tops.groupBy(_PART).agg(F.max_by(F.struct("key", "top"), "end").alias("last"))
+    carried, so_far = [], None
+    for row in sorted(lasts.collect(), key=lambda r: r[_PART]):
+        key_now, top = row["last"]
+        if so_far:
+            carried.append((row[_PART], *so_far))
+            if so_far[0] == key_now:
+                top = max(top, so_far[1])
+        so_far = key_now, top
+    kinds = {f.name: f.dataType for f in tops.schema.fields}
+    schema = T.StructType([T.StructField(_PART, T.IntegerType()), T.StructField("_key", kinds["key"]), T.StructField("_top", kinds["top"])])
+    earlier = F.broadcast(local.sparkSession.createDataFrame(carried, schema))
+    joined = local.withColumn("_inside", F.max(value).over(w)).join(earlier, _PART, "left")
+    return joined.select(*local.columns, F.greatest("_inside", F.when(key.eqNullSafe(F.col("_key")), F.col("_top"))).alias(name))
+
+
 def without_ranges(local: DataFrame) -> DataFrame:
     """Ranged data without the columns that ``ranged`` added."""
     return local.drop(_PART, _IDX, _TIE)

@@ -3,27 +3,25 @@
 ``feed_changes``: a stream of events holding a before and an after image of a row; stateless
 apart from dropping repeated deliveries, which are recognised by their event id.
 
-``upsert_changes``: a stream of new row images only; each key's last applied image is kept as
-state (``applyInPandasWithState``) and every newer image is compared with it.  Rows of one key
-within one micro-batch are processed in arrival order by a small pandas step; the state per key
-is one row, so memory grows with the number of keys, not with the stream.
+``start_upsert_audit``: a stream of new row images only.  Each key's last applied image is kept in a
+table that every micro-batch reads and replaces.  A batch's rows are compared in one global order cut
+into ranges, so an id with a great many new rows is spread over many tasks.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
+from pyspark.sql.streaming import StreamingQuery
 
 from tablewright.functions.names import col
-from tablewright.functions.values import value_text
-from tablewright.operators.audit import image_changes
-
-# Text form of timestamps inside the stateful step: sorts in time order, keeps microseconds.
-_TS_TEXT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
+from tablewright.operators.audit import change_entries, image_changes
+from tablewright.plans.ordering import beside, ranged, running_max
+from tablewright.session import ensure_checkpoint_dir
+from tablewright.sinks.versions import committed, latest_version, write_once
+from tablewright.streaming.runner import start
 
 
 def feed_changes(
@@ -53,97 +51,71 @@ def feed_changes(
     )
 
 
-def _upsert_step(keys: list[str], columns: list[str], carry: list[str]):
-    # Runs on the executors: it refers to nothing but pandas.
-    names = [*keys, *carry, "_stamp", "field", "old_value", "new_value"]
-
-    def step(key, batches, state):
-        import pandas as pd
-
-        frames = list(batches)
-        rows = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
-        fields = ["_arrival", "_arrival_tie", "_order", "_order_tie", "_stamp", *columns, *carry]
-        values = {f: rows[f].tolist() for f in fields}
-        arrival = sorted(range(len(rows)), key=lambda i: (values["_arrival"][i], values["_arrival_tie"][i]))
-        last = list(state.get) if state.exists else None
-        out = []
-        for i in arrival:
-            image = [values["_order"][i], values["_order_tie"][i]]
-            image += [values[c][i] for c in columns] + [values[c][i] for c in carry]
-            if last is None:
-                last = image
-                continue
-            if (image[0], image[1]) <= (last[0], last[1]):
-                continue
-            for j, c in enumerate(columns):
-                before, after = last[2 + j], image[2 + j]
-                if before is None or after is None or before == after:
-                    continue
-                out.append([*key, *image[2 + len(columns):], values["_stamp"][i], c, before, after])
-            last = image
-        state.update(tuple(last))
-        if out:
-            yield pd.DataFrame(out, columns=names)
-
-    return step
-
-
-def upsert_changes(
+def _applied(rows: DataFrame, last: DataFrame | None, keys: list[str]) -> DataFrame:
+    """Rows that are newer than all rows of their key that arrived before, as ranged data.
+
+    ``last``, the images applied so far, arrived before all ``rows``.
+    """
+    both = rows.withColumn("_new", F.lit(True))
+    if last is not None:
+        touched = last.join(rows.select(*[col(k) for k in keys]).distinct(), keys, "left_semi")
+        both = both.unionByName(touched.withColumn("_new", F.lit(False)), allowMissingColumns=True)
+    local = running_max(ranged(both, [*[col(k) for k in keys], "_new", "_arrival"]), keys, "_order", "_seen")
+    return local.where(F.col("_seen").isNull() | (F.col("_order") > F.col("_seen"))).drop("_seen")
+
+
+def start_upsert_audit(
     stream: DataFrame,
+    tables: str,
+    checkpoint: str,
     keys: Sequence[str],
-    order_by: tuple[str, str],
-    arrival_by: tuple[str, str],
+    order_by: Sequence[str],
+    arrival_by: Sequence[str],
     columns: Sequence[str],
     carry: Sequence[str] = (),
     modified_at: str | None = None,
-) -> DataFrame:
-    """Changes of a stream of full row images, keeping each key's last applied image as state.
+    available_now: bool = True,
+) -> StreamingQuery:
+    """Audits a stream of full row images into the log below ``tables``; see ``read_upsert_log``.
+
+    Rows of a key are taken in ``arrival_by`` order.  A row is applied when its ``order_by`` is greater
+    than that of every row before it, otherwise it is dropped (late or repeated).  A key's first applied
+    row logs nothing; each later one logs the fields that changed between two values, nulls aside.  So
+    the result does not depend on the borders of micro-batches as long as batches arrive in that order.
 
-    A row is applied when its ``order_by`` pair is greater than the applied row's, otherwise it
-    is dropped (late or repeated).  A key's first applied row logs nothing; each later applied
-    row logs its changed fields (both values non-null and different).  Rows of a key are taken
-    in ``arrival_by`` order, so the result does not depend on micro-batch boundaries as long as
-    batches arrive in that order.
+    Each micro-batch writes its log entries, then the images applied last, both once: a batch that is
+    repeated after a stop finds what it had completed.
     """
     keys, columns, carry = list(keys), list(columns), list(carry)
     types = {f.name: f.dataType for f in stream.schema.fields}
-
-    def as_text(name: str):
-        dtype = types[name]
-        if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
-            return F.date_format(col(name), _TS_TEXT)
-        return value_text(col(name), dtype) if not isinstance(dtype, T.StringType) else col(name)
-
-    prepared = stream.select(
-        *[col(k) for k in keys],
-        as_text(arrival_by[0]).alias("_arrival"),
-        col(arrival_by[1]).cast("long").alias("_arrival_tie"),
-        as_text(order_by[0]).alias("_order"),
-        col(order_by[1]).cast("long").alias("_order_tie"),
-        as_text(modified_at or order_by[0]).alias("_stamp"),
-        *[value_text(col(c), types[c]).alias(c) for c in columns],
-        *[col(c) for c in carry],
-    )
-    key_fields = [T.StructField(k, types[k]) for k in keys]
-    carry_fields = [T.StructField(c, types[c]) for c in carry]
-    output = T.StructType(
-        key_fields
-        + carry_fields
-        + [T.StructField(n, T.StringType()) for n in ("_stamp", "field", "old_value", "new_value")]
-    )
-    state = T.StructType(
-        [T.StructField("_order", T.StringType()), T.StructField("_order_tie", T.LongType())]
-        + [T.StructField(c, T.StringType()) for c in columns]
-        + carry_fields
-    )
-    changes = prepared.groupBy(*[col(k) for k in keys]).applyInPandasWithState(
-        _upsert_step(keys, columns, carry), output, state, "append", GroupStateTimeout.NoTimeout
-    )
-    return changes.select(
-        *[col(k) for k in keys],
-        *[col(c) for c in carry],
-        F.to_timestamp_ntz(F.col("_stamp"), F.lit(_TS_TEXT)).alias("modified_at"),
-        "field",
-        "old_value",
-        "new_value",
-    )
+    stamp = col(modified_at or order_by[0]).cast("timestamp_ntz").alias("_stamp")
+    kept = [*keys, *columns, *carry, "_stamp", "_order"]
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark, part = batch.sparkSession, f"batch={batch_id:012d}"
+        if committed(spark, f"{tables}/images/{part}"):
+            return
+        ensure_checkpoint_dir(spark)
+        before = latest_version(spark, f"{tables}/images", "batch=")
+        last = spark.read.parquet(before) if before else None
+        pair = lambda names: F.struct(*[col(n) for n in names])
+        rows = batch.select(*[col(c) for c in dict.fromkeys([*keys, *columns, *carry])], stamp, pair(order_by).alias("_order"), pair(arrival_by).alias("_arrival"))
+        applied = _applied(rows, last, keys)
+        compared = beside(applied, [*keys, *columns], "_before_", -1).where("_new AND _before_exists")
+        for k in keys:
+            compared = compared.where(col(k).eqNullSafe(col(f"_before_{k}")))
+        pairs = [(c, col(f"_before_{c}"), col(c), types[c]) for c in columns]
+        changes = compared.select(*[col(c) for c in [*keys, *carry]], F.col("_stamp").alias("modified_at"), F.inline(change_entries(pairs)))
+        write_once(changes, f"{tables}/log/{part}")
+        # Applied rows of a key have growing orders, so its newest is the last one.
+        newest = applied.groupBy(*[col(k) for k in keys]).agg(F.max_by(F.struct(*[col(c) for c in kept]), "_order").alias("_image")).select("_image.*")
+        if last is not None:
+            newest = newest.unionByName(last.join(newest.select(*[col(k) for k in keys]), keys, "left_anti"))
+        write_once(newest, f"{tables}/images/{part}")
+
+    return start(stream, checkpoint, batch_writer=write, available_now=available_now)
+
+
+def read_upsert_log(spark: SparkSession, tables: str) -> DataFrame:
+    """The log of ``start_upsert_audit``: keys, carried columns, ``modified_at, field, old_value, new_value``."""
+    return spark.read.parquet(f"{tables}/log").drop("batch")

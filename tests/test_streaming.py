@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import os
+import random
 
 from pyspark.sql import functions as F
 
+from tablewright.jobs.streaming import upsert_stream_audit
 from tablewright.operators import audit as A
 from tablewright.operators import profile as P
-from tablewright.streaming.audit import feed_changes, upsert_changes
+from tablewright.streaming.audit import feed_changes, read_upsert_log, start_upsert_audit
 from tablewright.streaming.csv import stream_csv_strings
 from tablewright.streaming.export import start_json_export
 from tablewright.operators.export import rows_to_json
@@ -49,44 +51,38 @@ def test_feed_stream_restart(spark, sf001, scratch):
     assert _rows(spark.read.parquet(log)) == _rows(batch)
 
 
-def test_upsert_stream_matches_history(spark, sf001, scratch):
+def test_upsert_stream_restart(spark, sf001, scratch):
     versions = spark.read.parquet(f"{sf001}/employee_versions.parquet")
     first, second = _split(versions, ["loaded_at", "version_id"])
-    source, log, cp = f"{scratch}/in", f"{scratch}/log", f"{scratch}/cp"
-    first.write.parquet(source)
-
-    def run():
-        stream = spark.readStream.schema(versions.schema).parquet(source)
-        changes = upsert_changes(stream, ["id"], ("changed_at", "version_id"), ("loaded_at", "version_id"),
-                                 WATCHED, carry=["version_id"], modified_at="changed_at")
-        run_to_end(start(changes, cp, log))
-
-    run()
-    second.write.mode("append").parquet(source)
+    folder = f"{scratch}/in"
+    first.write.parquet(f"{folder}/employee_versions.parquet")
+    run = lambda: upsert_stream_audit(spark, folder, f"{scratch}/audit", f"{scratch}/cp")
     run()
-    one_pass = f"{scratch}/one"
-    stream = spark.readStream.schema(versions.schema).parquet(source)
-    changes = upsert_changes(stream, ["id"], ("changed_at", "version_id"), ("loaded_at", "version_id"),
-                             WATCHED, carry=["version_id"], modified_at="changed_at")
-    run_to_end(start(changes, f"{scratch}/cp1", one_pass))
-    assert _rows(spark.read.parquet(log)) == _rows(spark.read.parquet(one_pass))
-
-
-def test_upsert_stream_equals_history_on_ordered_input(spark, scratch):
-    # Made-up versions arriving in time order: the stream and the batch history agree.
-    rows = [(1, 1, "2024-01-01", "a", 1), (2, 1, "2024-01-02", "b", 1), (3, 2, "2024-01-01", "x", None),
-            (4, 1, "2024-01-03", "b", 2), (5, 2, "2024-01-02", "y", 3)]
-    df = spark.createDataFrame(rows, "version_id long, id long, changed_at string, name string, n int").selectExpr(
-        "version_id", "id", "cast(changed_at as timestamp_ntz) changed_at", "changed_at as arrived", "name", "n"
-    )
-    df.write.parquet(f"{scratch}/in")
-    stream = spark.readStream.schema(df.schema).parquet(f"{scratch}/in")
-    changes = upsert_changes(stream, ["id"], ("changed_at", "version_id"), ("arrived", "version_id"),
-                             ["name", "n"], carry=["version_id"], modified_at="changed_at")
-    run_to_end(start(changes, f"{scratch}/cp", f"{scratch}/log"))
-    history = A.history_changes(df, ["id"], ["changed_at", "version_id"], ["name", "n"], carry=["version_id"],
-                                modified_at="changed_at")
-    assert _rows(spark.read.parquet(f"{scratch}/log")) == _rows(history)
+    second.write.mode("append").parquet(f"{folder}/employee_versions.parquet")
+    twice = _rows(run())
+    assert twice == _rows(run()) == _rows(upsert_stream_audit(spark, folder))
+
+
+def test_upsert_batches_equal_a_plain_loop(spark, scratch):
+    # Made-up arrivals: one id with most rows, late and repeated ones, nulls; three micro-batches.
+    draw = random.Random(2)
+    rows = [(7 if i % 4 else draw.randint(1, 5), draw.randint(0, 900), i, draw.choice(["a", "b", None]), draw.choice([1, 2])) for i in range(1200)]
+    rows.sort(key=lambda r: r[2])
+    schema = "id long, changed int, arrived int, name string, n int"
+    frame = lambda part: spark.createDataFrame(part, schema).withColumn("at", F.timestamp_seconds("changed").cast("timestamp_ntz"))
+    for i in range(3):
+        frame(rows[400 * i : 400 * i + 400]).repartition(3).write.mode("append").parquet(f"{scratch}/in")
+        stream = spark.readStream.schema(frame(rows[:1]).schema).parquet(f"{scratch}/in")
+        run_to_end(start_upsert_audit(stream, f"{scratch}/audit", f"{scratch}/cp", ["id"], ["changed"], ["arrived"], ["name", "n"], ["arrived"], "at"))
+    last, expected = {}, []
+    for key, changed, arrived, name, n in rows:
+        before = last.get(key)
+        if before is None or changed > before[0]:
+            last[key] = (changed, name, n)
+            if before:
+                expected += [(key, arrived, f, str(o), str(v)) for f, o, v in (("name", before[1], name), ("n", before[2], n)) if None not in (o, v) and o != v]
+    found = [(r.id, r.arrived, r.field, r.old_value, r.new_value) for r in read_upsert_log(spark, f"{scratch}/audit").collect()]
+    assert sorted(found) == sorted(expected)
 
 
 def test_stream_profile_restart(spark, sf001, scratch):
