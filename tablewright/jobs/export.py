@@ -58,11 +58,9 @@ KNOWN_TABLES = (
 )
 
 
-def _volume_records(spark: SparkSession, folder: str, load_date: str | None = None) -> DataFrame:
+def _volume(spark: SparkSession, folder: str, load_date: str | None = None) -> DataFrame:
     volume = read_table(spark, folder, VOLUME)
-    if load_date is not None:
-        volume = volume.where(F.col("FILE_DATE") == F.lit(load_date).cast("date"))
-    return E.rows_to_json(volume, keep=[ORDER_COLUMN])
+    return volume if load_date is None else volume.where(F.col("FILE_DATE") == F.lit(load_date).cast("date"))
 
 
 def rows_to_json(spark: SparkSession, folder: str) -> DataFrame:
@@ -72,24 +70,22 @@ def rows_to_json(spark: SparkSession, folder: str) -> DataFrame:
 
 def vehicle_top_rows(spark: SparkSession, folder: str) -> DataFrame:
     """The first five records of one weekly load by vehicle id: the export's preview."""
-    return E.top_records(_volume_records(spark, folder, EXPORT_LOAD_DATE), ORDER_COLUMN, PREVIEW_ROWS)
+    return E.top_records(E.rows_to_json(_volume(spark, folder, EXPORT_LOAD_DATE), keep=[ORDER_COLUMN]), ORDER_COLUMN, PREVIEW_ROWS)
 
 
 def assign_export_chunks(spark: SparkSession, folder: str) -> DataFrame:
     """Every volume row numbered in export order, with its 2,000-record chunk."""
-    records = _volume_records(spark, folder)
-    numbered = E.assign_chunks(records, [F.col(ORDER_COLUMN), F.col("record")], CHUNK_SIZE)
-    return numbered.select(ORDER_COLUMN, "record", "row_num", "chunk_id")
+    return E.numbered_records(_volume(spark, folder), ORDER_COLUMN, CHUNK_SIZE)
 
 
 def json_chunks_all(spark: SparkSession, folder: str) -> DataFrame:
     """The whole volume fact as JSON arrays of 2,000 records in vehicle order."""
-    return E.json_chunks(_volume_records(spark, folder), ORDER_COLUMN, CHUNK_SIZE)
+    return E.row_chunks(_volume(spark, folder), ORDER_COLUMN, CHUNK_SIZE)
 
 
 def static_json_export(spark: SparkSession, folder: str, documents: str | None = None) -> DataFrame:
     """One weekly load exported in chunks and appended to the document table; returns the chunks."""
-    chunks = E.json_chunks(_volume_records(spark, folder, EXPORT_LOAD_DATE), ORDER_COLUMN, CHUNK_SIZE)
+    chunks = E.row_chunks(_volume(spark, folder, EXPORT_LOAD_DATE), ORDER_COLUMN, CHUNK_SIZE)
     chunks = chunks.checkpoint(eager=True)
     E.append_documents(chunks, documents or new_output_path(spark, "documents"))
     return chunks
@@ -97,7 +93,7 @@ def static_json_export(spark: SparkSession, folder: str, documents: str | None =
 
 def append_json_documents(spark: SparkSession, folder: str, documents: str | None = None) -> DataFrame:
     """One weekly load exported in chunks and appended to the document table; returns the table."""
-    chunks = E.json_chunks(_volume_records(spark, folder, EXPORT_LOAD_DATE), ORDER_COLUMN, CHUNK_SIZE)
+    chunks = E.row_chunks(_volume(spark, folder, EXPORT_LOAD_DATE), ORDER_COLUMN, CHUNK_SIZE)
     table = documents or new_output_path(spark, "documents")
     E.append_documents(chunks, table)
     return spark.read.parquet(table)
@@ -161,7 +157,7 @@ def volume_delta_export(spark: SparkSession, folder: str, documents: str | None
     The chunks are also appended to the document table.
     """
     delta = E.new_or_changed(read_table(spark, folder, VOLUME), VOLUME_KEY, VOLUME_LOAD_COLUMNS)
-    chunks = E.grouped_chunks(E.rows_to_json(delta, keep=["FILE_DATE", ORDER_COLUMN]), "FILE_DATE", ORDER_COLUMN, CHUNK_SIZE)
+    chunks = E.grouped_chunks(delta, "FILE_DATE", ORDER_COLUMN, CHUNK_SIZE)
     chunks = chunks.checkpoint(eager=True)
     E.append_documents(chunks, documents or new_output_path(spark, "documents"))
     return chunks

@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tablewright.jobs.audit import EMPLOYEE_KEY, EMPLOYEE_WATCHED
-from tablewright.operators.export import rows_to_json
 from tablewright.session import new_output_path
 from tablewright.sources.tables import stream_table
 from tablewright.streaming.audit import feed_changes, read_upsert_log, start_upsert_audit
@@ -67,7 +66,6 @@ def stream_json_export(spark: SparkSession, folder: str, documents: str | None =
         volume,
         documents,
         checkpoint or new_output_path(spark, "stream_documents_checkpoint"),
-        records=lambda batch: rows_to_json(batch, keep=["VEHICLE_ID"]),
         order_col="VEHICLE_ID",
     )
     run_to_end(query)

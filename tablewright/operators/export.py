@@ -69,14 +69,38 @@ def top_records(records: DataFrame, order_col: str, n: int = 5, record: str = "r
     return first.select(F.row_number().over(w).cast("int").alias("row_num"), col(order_col), col(record))
 
 
-def assign_chunks(df: DataFrame, order: Sequence, size: int = DEFAULT_CHUNK_SIZE, partitions: int | None = None) -> DataFrame:
-    """Adds ``row_num`` (1 to N in ``order``) and ``chunk_id = (row_num - 1) div size``."""
+def assign_chunks(df: DataFrame, order: Sequence, size: int = DEFAULT_CHUNK_SIZE, partitions: int | None = None, computed=None) -> DataFrame:
+    """Adds ``row_num`` (1 to N in ``order``) and ``chunk_id = (row_num - 1) div size``.
+
+    ``computed`` columns are kept out of the shuffle and the checkpoint; see ``plans.ordering.ranged``.
+    """
     if size < 1:
         raise ValueError("chunk size must be at least 1")
-    numbered = number_rows(df, order, partitions)
+    return with_chunk_id(number_rows(df, order, partitions, computed=computed), size)
+
+
+def with_chunk_id(numbered: DataFrame, size: int) -> DataFrame:
     return numbered.withColumn("chunk_id", F.floor((F.col("row_num") - 1) / F.lit(size)).cast("long"))
 
 
+def numbered_records(
+    df: DataFrame, order_col: str, size: int = DEFAULT_CHUNK_SIZE, fields=None, extra=(), partitions: int | None = None
+) -> DataFrame:
+    """Each row's ``order_col``, JSON ``record``, ``row_num`` and ``chunk_id``, in ``order_col`` then record order.
+
+    Rows move with their typed columns; the text orders them and is rendered again afterwards.
+    """
+    needed = dict.fromkeys([order_col, *(df.columns if fields is None else [source for _, source in fields])])
+    rows = df.select(*[col(c) for c in needed])
+    found = assign_chunks(rows, [col(order_col), "_record"], size, partitions, {"_record": record_of(df, fields, extra)})
+    return found.select(col(order_col), F.col("_record").alias("record"), "row_num", "chunk_id")
+
+
+def row_chunks(df: DataFrame, order_col: str, size: int = DEFAULT_CHUNK_SIZE, fields=None, extra=(), partitions: int | None = None) -> DataFrame:
+    """The export of typed rows: ``chunk_id, record_count, payload``; see ``numbered_records``."""
+    return chunk_payloads(numbered_records(df, order_col, size, fields, extra, partitions))
+
+
 def chunk_payloads(numbered: DataFrame, group_by: Sequence[str] = (), record: str = "record") -> DataFrame:
     """One row per chunk: ``chunk_id, record_count, payload`` with records in row order."""
     ordered = F.array_sort(F.collect_list(F.struct(F.col("row_num"), col(record).alias("r"))))
@@ -115,10 +139,10 @@ def new_or_changed(df: DataFrame, series: Sequence[str], order_by: Sequence[str]
     return local.where(~same).select(*[col(c) for c in df.columns])
 
 
-def grouped_chunks(records: DataFrame, group: str, order_col: str, size: int = DEFAULT_CHUNK_SIZE) -> DataFrame:
-    """Chunks numbered from 0 within each value of ``group``: the group, ``chunk_id, record_count, payload``."""
-    numbered = number_within(records.select(col(group), col(order_col), "record"), group, [order_col, "record"])
-    return chunk_payloads(numbered.withColumn("chunk_id", F.floor((F.col("row_num") - 1) / size).cast("long")), [group])
+def grouped_chunks(df: DataFrame, group: str, order_col: str, size: int = DEFAULT_CHUNK_SIZE) -> DataFrame:
+    """Rows as chunks numbered from 0 within each value of ``group``: the group, ``chunk_id, record_count, payload``."""
+    numbered = number_within(df, group, [col(order_col), "_record"], computed={"_record": record_of(df)})
+    return chunk_payloads(with_chunk_id(numbered, size), [group], "_record")
 
 
 def documents(chunks: DataFrame) -> DataFrame:

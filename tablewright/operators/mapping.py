@@ -10,14 +10,16 @@ table data never is.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tablewright.operators.export import chunk_payloads, json_chunks, record_of
-from tablewright.plans.ordering import number_rows
-from tablewright.plans.partitioning import spread
+from tablewright.functions.json import json_record
+from tablewright.functions.names import col
+from tablewright.operators.export import chunk_payloads, row_chunks, with_chunk_id
+from tablewright.plans.ordering import number_within
 
 # Members every mapped record carries, so no mapped field may take these names.
 RESERVED_TARGETS = ("batch", "batchRun")
@@ -148,62 +150,40 @@ def batch_members(row: Row):
     ]
 
 
-def mapped_records(df: DataFrame, row: Row, order_col: str | None = None) -> tuple[DataFrame, str]:
-    """``(records, order column)``: each row as a mapped record next to its order column.
+def mapped_json_chunks(df: DataFrame, dictionary: DataFrame, table_name: str, order_col: str | None = None, size: int = 2000) -> DataFrame:
+    """The dictionary-driven export of one table: ``chunk_id, record_count, payload``.
 
-    The order column defaults to the first pair's source column.
+    Records are ordered by ``order_col``, by default the first pair's source column, then by their text.
     """
-    pairs = check_mapping_row(row, df.columns)
-    order_col = order_col or pairs[0][1]
-    records = spread(df).select(
-        F.col(f"`{order_col}`").alias("_order"), record_of(df, pairs, batch_members(row)).alias("record")
-    )
-    return records, "_order"
-
-
-def mapped_json_chunks(df: DataFrame, dictionary: DataFrame, table_name: str, order_col: str | None = None, size: int = 2000) -> DataFrame:
-    """The dictionary-driven export of one table: ``chunk_id, record_count, payload``."""
     row = mapping_for(dictionary, table_name).first()
-    records, order = mapped_records(df, row, order_col)
-    return json_chunks(records, order, size)
+    pairs = check_mapping_row(row, df.columns)
+    return row_chunks(df, order_col or pairs[0][1], size, pairs, batch_members(row))
 
 
 def mapped_exports(tables: Mapping[str, DataFrame], rows: Sequence[Row], size: int = 2000) -> DataFrame:
     """The dictionary-driven exports of several tables in one job.
 
     ``rows`` are valid dictionary rows and ``tables`` holds the DataFrame of each named table.
-    All records are numbered in one range-partitioned pass: each table's order column gets its
-    own typed column (null for the other tables), so one order sorts every table at once, and a
-    table's numbers start from its first row.  Output: ``table_name, chunk_id, record_count,
-    payload``, chunks numbered per table.
+    All records are numbered in one range-partitioned pass.  Each table's rows fill a column of
+    their own, null for the other tables, so one order sorts every table at once and rows move with
+    their types.  Output: ``table_name, chunk_id, record_count, payload``, chunks numbered per table.
     """
     if not rows:
         raise MappingError("no dictionary rows to export")
-    prepared = []
-    for row in rows:
-        records, order = mapped_records(tables[row["table_name"]], row)
-        prepared.append((row["table_name"], records, records.schema[order].dataType))
-    parts = []
-    for i, (name, records, _) in enumerate(prepared):
-        keys = [
-            (F.col("_order") if j == i else F.lit(None).cast(kind)).alias(f"_k{j}")
-            for j, (_, _, kind) in enumerate(prepared)
-        ]
-        parts.append(records.select(F.lit(name).alias("table_name"), *keys, "record"))
-    union = parts[0]
-    for p in parts[1:]:
-        union = union.unionByName(p)
-    order = [F.col("table_name")] + [F.col(f"_k{j}") for j in range(len(prepared))] + [F.col("record")]
-    numbered = number_rows(union, order)
-    # One row per table.
-    starts = numbered.groupBy("table_name").agg(F.min("row_num").alias("_start"))
-    local = numbered.join(F.broadcast(starts), "table_name").select(
-        "table_name",
-        "record",
-        (F.col("row_num") - F.col("_start") + 1).alias("row_num"),
-    )
-    chunked = local.withColumn("chunk_id", F.floor((F.col("row_num") - 1) / F.lit(size)).cast("long"))
-    return chunk_payloads(chunked, group_by=["table_name"])
+    images, orders, record = [], [], None
+    for i, row in enumerate(rows):
+        df = tables[row["table_name"]]
+        pairs = check_mapping_row(row, df.columns)
+        image = F.struct(*[col(c) for c in dict.fromkeys(source for _, source in pairs)]).alias(f"_row{i}")
+        images.append(df.select(F.lit(row["table_name"]).alias("table_name"), image))
+        member = F.col(f"_row{i}").getField
+        text = json_record([*[(target, member(source), df.schema[source].dataType) for target, source in pairs], *batch_members(row)])
+        orders.append(member(pairs[0][1]))
+        is_table = F.col("table_name") == row["table_name"]
+        record = F.when(is_table, text) if record is None else record.when(is_table, text)
+    union = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), images)
+    numbered = number_within(union, "table_name", [*orders, "_record"], computed={"_record": record})
+    return chunk_payloads(with_chunk_id(numbered, size), ["table_name"], "_record")
 
 
 def import_documents(documents: DataFrame, dictionary: DataFrame, table_name: str, schema: T.StructType) -> DataFrame:

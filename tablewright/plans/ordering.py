@@ -14,7 +14,7 @@ is retried on another executor.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -52,23 +52,29 @@ def _range_count(df: DataFrame, partitions: int | None) -> int:
     return max(base, -(-size // RANGE_BYTES))
 
 
-def ranged(df: DataFrame, order: Sequence, partitions: int | None = None) -> DataFrame:
+def ranged(df: DataFrame, order: Sequence, partitions: int | None = None, computed: Mapping[str, Column] | None = None) -> DataFrame:
     """Rows range-partitioned and sorted by ``order``, with their range and local position.
 
     Adds ``_range_part`` (the range, increasing with the order) and ``_range_idx`` (0-based
     position inside the range).  The result is checkpointed.
+
+    ``computed`` adds columns that follow from others and may stand in ``order`` by name, such as a
+    row's text.  They are neither shuffled nor checkpointed but computed again where they are needed.
     """
+    computed = dict(computed or {})
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
-    keys = [_as_column(c).asc_nulls_first() for c in order] + [F.col(_TIE).asc()]
+    tie = F.col(_TIE).asc()
+    by_value = [computed.get(c, F.col(c)) if isinstance(c, str) else c for c in order]
     with_tie = spread(df).withColumn(_TIE, F.monotonically_increasing_id())
-    by_range = with_tie.repartitionByRange(_range_count(df, partitions), *keys).sortWithinPartitions(*keys)
-    local = by_range.select(
+    by_range = with_tie.repartitionByRange(_range_count(df, partitions), *[c.asc_nulls_first() for c in by_value], tie)
+    in_order = by_range.withColumns(computed).sortWithinPartitions(*[_as_column(c).asc_nulls_first() for c in order], tie)
+    local = in_order.drop(*computed).select(
         "*",
         F.spark_partition_id().alias(_PART),
         (F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), 33)).alias(_IDX),
     )
-    return local.checkpoint(eager=True)
+    return local.checkpoint(eager=True).withColumns(computed)
 
 
 def _range_sizes(local: DataFrame) -> list[tuple[int, int]]:
@@ -77,12 +83,15 @@ def _range_sizes(local: DataFrame) -> list[tuple[int, int]]:
     return sorted((r[_PART], r["n"]) for r in rows)
 
 
-def number_rows(df: DataFrame, order: Sequence, partitions: int | None = None, name: str = "row_num") -> DataFrame:
+def number_rows(
+    df: DataFrame, order: Sequence, partitions: int | None = None, name: str = "row_num", computed: Mapping[str, Column] | None = None
+) -> DataFrame:
     """Adds ``name``: 1 to N in the order of ``order`` (ascending, nulls first).
 
-    Rows equal in every order column take consecutive numbers in an arbitrary order.
+    Rows equal in every order column take consecutive numbers in an arbitrary order.  For
+    ``computed`` see ``ranged``.
     """
-    local = ranged(df, order, partitions)
+    local = ranged(df, order, partitions, computed)
     spark = df.sparkSession
     offsets, start = [], 0
     for part, n in _range_sizes(local):
@@ -96,13 +105,20 @@ def number_rows(df: DataFrame, order: Sequence, partitions: int | None = None, n
     return numbered.drop(_PART, _IDX, _TIE, "_range_start")
 
 
-def number_within(df: DataFrame, group: str, order: Sequence, partitions: int | None = None, name: str = "row_num") -> DataFrame:
+def number_within(
+    df: DataFrame,
+    group: str,
+    order: Sequence,
+    partitions: int | None = None,
+    name: str = "row_num",
+    computed: Mapping[str, Column] | None = None,
+) -> DataFrame:
     """Adds ``name``: 1 to n in the order of ``order`` within each value of ``group``.
 
     All groups are numbered in one global order, from which each group's start is taken off; so a
     group that holds most of the table is still sorted by many tasks.
     """
-    numbered = number_rows(df, [group, *order], partitions, name)
+    numbered = number_rows(df, [group, *order], partitions, name, computed)
     starts = numbered.groupBy(F.col(group).alias("_group")).agg(F.min(name).alias("_start"))
     joined = numbered.join(starts, F.col(group).eqNullSafe(F.col("_group")))
     return joined.withColumn(name, F.col(name) - F.col("_start") + 1).drop("_group", "_start")

@@ -12,6 +12,7 @@ from oracle import assert_same
 from tablewright.jobs import export as jobs
 from tablewright.operators import export as E
 from tablewright.operators import mapping as M
+from tablewright.plans.ordering import ranged
 
 
 def test_record_format(spark):
@@ -161,3 +162,11 @@ def test_mapping_for_table_fails_on_two_rows(spark, sf001):
         M.mapping_for(dictionary, "employee_new")
     with pytest.raises(M.MappingError):
         M.mapping_for(dictionary, "Vehicle_Volume")
+
+
+def test_record_text_stays_out_of_the_checkpoint(spark, sf001):
+    volume = spark.read.parquet(f"{sf001}/vehicle_volume.parquet")
+    local = ranged(volume, ["VEHICLE_ID", "record"], computed={"record": E.record_of(volume)})
+    stored = local._jdf.queryExecution().optimizedPlan().collectLeaves().head().output()
+    names = [stored.apply(i).name() for i in range(stored.size())]
+    assert "record" in local.columns and "record" not in names and "VEHICLE_SALES_VOLUME" in names

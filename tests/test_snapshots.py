@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import random
 
 import pytest
@@ -78,11 +79,9 @@ def test_delta_chunks_restart_for_each_load(spark):
     df = spark.createDataFrame(rows, "k int, m int, load int, v int")
     delta = new_or_changed(df, ["k", "m"], ["load"])
     assert sorted((r.k, r.load) for r in delta.collect()) == [(1, 1), (1, 3), (1, 4), (1, 6), (2, 1)]
-    records = spark.createDataFrame([(i % 2, i, str(i)) for i in range(9)], "load int, k int, record string")
-    found = grouped_chunks(records, "load", "k", 2).collect()
-    assert {(r.load, r.chunk_id, r.payload) for r in found} == {
-        (0, 0, "[0,2]"), (0, 1, "[4,6]"), (0, 2, "[8]"), (1, 0, "[1,3]"), (1, 1, "[5,7]")
-    }
+    found = grouped_chunks(spark.createDataFrame([(i % 2, i) for i in range(9)], "load int, k int"), "load", "k", 2).collect()
+    numbers = {(r.load, r.chunk_id): [x["k"] for x in json.loads(r.payload)] for r in found}
+    assert numbers == {(0, 0): [0, 2], (0, 1): [4, 6], (0, 2): [8], (1, 0): [1, 3], (1, 1): [5, 7]}
 
 
 def test_foreign_keys(spark):

@@ -13,7 +13,6 @@ from tablewright.operators import profile as P
 from tablewright.streaming.audit import feed_changes, read_upsert_log, start_upsert_audit
 from tablewright.streaming.csv import stream_csv_strings
 from tablewright.streaming.export import start_json_export
-from tablewright.operators.export import rows_to_json
 from tablewright.streaming.profile import read_profile, start_profile
 from tablewright.streaming.runner import run_to_end, start
 
@@ -133,7 +132,7 @@ def test_json_stream_export(spark, sf001, scratch):
     def run():
         stream = spark.readStream.schema(volume.schema).parquet(source)
         run_to_end(start_json_export(stream, f"{scratch}/docs", f"{scratch}/cp",
-                                     lambda b: rows_to_json(b, keep=["VEHICLE_ID"]), "VEHICLE_ID", size=2000))
+                                     "VEHICLE_ID", size=2000))
 
     run()
     second.write.mode("append").parquet(source)
