@@ -10,6 +10,7 @@ aligned in columns.  A page is read once, whatever its length or depth.
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from html import unescape
 
 import pyarrow as pa
@@ -38,23 +39,35 @@ IMPLIED_ENDS = {
 }
 IN_HEAD = frozenset("base basefont bgsound head html link meta noframes noscript script style template title".split())
 PARAGRAPH_ENDS = BLOCKS - {"html", "body", "option", "legend", "caption"}
-WIDEST_PADDING = 60
+APART = frozenset("button select td th".split())  # never read as one word with their neighbours
+# An end tag reaches no further out than these; those of a table's own parts no further than the table.
+CLOSED_OFF = frozenset({"td", "th", "caption", "table"})
+TABLE_PARTS = frozenset("td th tr tbody thead tfoot caption".split())
+WIDEST_COLUMN = 200
+DEEPEST_INDENT = 32  # levels of lists; deeper ones are indented alike, so that nesting can't multiply a page
 
 _TAG = re.compile(r"""<(/?)([a-zA-Z][^\s/>]*)((?>[^>"']+|"[^"]*"|'[^']*')*)>""")
 _LOOSE_TAG = re.compile(r"<(/?)([a-zA-Z][^\s/>]*)([^>]*)>")
 _MAY_HIDE = re.compile(r"(?i)hidden|style")
 _ATTRIBUTE = re.compile(r"""([^\s/=][^\s/=]*+)(?:\s*+=\s*+(?:"([^"]*)"|'([^']*)'|([^\s"']\S*)))?""")
-_NOT_SHOWN = re.compile(r"(?i)(?:^|;)\s*(?:display\s*:\s*none|visibility\s*:\s*hidden)")
+_NOT_SHOWN = re.compile(r"(?i)(?:^|;)\s*display\s*:\s*none")
+_VISIBILITY = re.compile(r"(?i)(?:^|;)\s*visibility\s*:\s*(visible|hidden|collapse)")
 
 
-def hides_element(attributes: str) -> bool:
-    """Whether a tag's attributes keep its element from being shown: ``hidden``, or its ``style``."""
+def shown(attributes: str) -> tuple[bool, bool | None]:
+    """Whether a tag's attributes remove its element, and whether they make its text visible.
+
+    Nothing inside a removed element is shown.  Visibility is None if the element takes that of the one
+    around it, which elements inside may change again.
+    """
     if not _MAY_HIDE.search(attributes):
-        return False
+        return False, None
     values: dict[str, str] = {}
     for name, *value in _ATTRIBUTE.findall(attributes):
         values.setdefault(name.lower(), "".join(value))  # of repeated attributes the first counts
-    return "hidden" in values or bool(_NOT_SHOWN.search(unescape(values.get("style", ""))))
+    style = unescape(values.get("style", ""))
+    found = _VISIBILITY.findall(style)
+    return "hidden" in values or bool(_NOT_SHOWN.search(style)), found[-1].lower() == "visible" if found else None
 
 
 class Flow:
@@ -105,12 +118,15 @@ class Flow:
         return self.lines
 
 
-def aligned(rows: list[list[list[str]]]) -> list[str]:
-    """Rows of cells, each a list of lines, as lines with aligned columns."""
+def aligned(rows: list[list[list[str]]], widest: int = WIDEST_COLUMN) -> list[str]:
+    """Rows of cells, each a list of lines, as lines with aligned columns.
+
+    Cells are padded to at most ``widest`` characters, so that one long cell can't multiply a page.
+    """
     widths: dict[int, int] = {}
     for row in rows:
         for i, cell in enumerate(row[:-1]):
-            widths[i] = max(widths.get(i, 0), *(min(len(line), WIDEST_PADDING) for line in cell), 0)
+            widths[i] = max(widths.get(i, 0), *(min(len(line), widest) for line in cell), 0)
     lines = []
     for row in rows:
         for k in range(max(map(len, row), default=0)):
@@ -122,19 +138,23 @@ def aligned(rows: list[list[list[str]]]) -> list[str]:
 class Page:
     """The open branch of a page's tree and the text so far."""
 
-    def __init__(self):
-        self.open: list[tuple[str, bool]] = []
-        self.count: dict[str, int] = {}
+    def __init__(self, widest_column: int = WIDEST_COLUMN):
+        self.widest_column = widest_column
+        self.open: list[tuple[str, bool, bool]] = []  # tag, whether it is removed, whether its text is visible
+        self.places: dict[str, list[int]] = {}  # of the open elements of each tag in ``open``
         self.flows = [Flow()]
         self.tables: list[list[list[list[str]]]] = []
         self.open_rows: list[int] = []  # of each open table
         self.lists: list[int | None] = []
         self.unseen = 0
 
+    def _innermost(self, tags: frozenset[str] | set[str]) -> int:
+        return max((self.places[tag][-1] for tag in tags if self.places.get(tag)), default=-1)
+
     def start(self, tag: str, attributes: str) -> None:
         if tag not in IN_HEAD:
             self._end_head()
-        if tag in PARAGRAPH_ENDS and self.count.get("p"):
+        if tag in PARAGRAPH_ENDS and self.places.get("p"):
             self._end_implied({"p"}, {"td", "th", "table"})
         if tag in IMPLIED_ENDS:
             self._end_implied(*IMPLIED_ENDS[tag])
@@ -144,10 +164,13 @@ class Page:
             self._lay_out(tag)
         if tag in VOID:
             return
-        hides = tag in HIDDEN or hides_element(attributes)
+        hides, visible = shown(attributes)
+        hides |= tag in HIDDEN
+        if visible is None:
+            visible = not self.open or self.open[-1][2]
         self.unseen += hides
-        self.open.append((tag, hides))
-        self.count[tag] = self.count.get(tag, 0) + 1
+        self.places.setdefault(tag, []).append(len(self.open))
+        self.open.append((tag, hides, visible))
         if tag == "table":
             self.tables.append([])
             self.open_rows.append(0)
@@ -165,14 +188,17 @@ class Page:
             flow.end_line() if flow.parts else flow.lines and flow.lines.append("")
         elif tag in BLOCKS:
             flow.end_line(tag in SPACED and not (tag in ("ul", "ol") and self.lists))
+        flow.space |= tag in APART
         if tag == "li":
             if self.lists and self.lists[-1] is not None:
                 self.lists[-1] += 1
             number = self.lists[-1] if self.lists else None
-            flow.mark, flow.indent = "- " if number is None else f"{number}. ", max(1, len(self.lists))
+            flow.mark, flow.indent = "- " if number is None else f"{number}. ", max(1, min(len(self.lists), DEEPEST_INDENT))
 
     def end(self, tag: str) -> None:
-        if self.count.get(tag):
+        """Closes the innermost element of a tag, unless that lies outside the open cell or table."""
+        outside = () if tag == "table" else {"table"} if tag in TABLE_PARTS else CLOSED_OFF
+        if self._innermost({tag}) > self._innermost(set(outside)):
             while self._close() != tag:
                 pass
 
@@ -182,20 +208,15 @@ class Page:
             self._close()
 
     def _end_implied(self, ends: set[str], keep: set[str]) -> None:
-        if not any(self.count.get(tag) for tag in ends):
-            return
-        depth = None
-        for i in range(len(self.open) - 1, -1, -1):
-            if self.open[i][0] in keep:
-                break
-            if self.open[i][0] in ends:
-                depth = i
-        while depth is not None and len(self.open) > depth:
+        """Closes the outermost of ``ends`` that lies inside all of ``keep``, and all within it."""
+        border = self._innermost(keep)
+        inside = [places[at] for places in map(self.places.get, ends) if places and (at := bisect_right(places, border)) < len(places)]
+        while inside and len(self.open) > min(inside):
             self._close()
 
     def _close(self) -> str:
-        tag, hides = self.open.pop()
-        self.count[tag] -= 1
+        tag, hides, _ = self.open.pop()
+        self.places[tag].pop()
         if tag in ("td", "th") and self.tables:
             cell = self.flows.pop().finish()
             if self.tables[-1]:
@@ -205,22 +226,23 @@ class Page:
         elif tag == "table":
             self.open_rows.pop()
             flow = self.flows[-1]
-            for line in aligned([row for row in self.tables.pop() if any(row)]):
+            for line in aligned([row for row in self.tables.pop() if any(row)], self.widest_column):
                 flow.add(line, keep_spaces=True)
                 flow.end_line()
         elif tag in ("ul", "ol"):
             self.lists.pop()
-            self.flows[-1].indent = len(self.lists)
+            self.flows[-1].indent = min(len(self.lists), DEEPEST_INDENT)
         if not self.unseen and tag in BLOCKS:
             self.flows[-1].end_line(tag in SPACED and not (tag in ("ul", "ol") and self.lists))
+        self.flows[-1].space |= tag in APART
         self.unseen -= hides
         return tag
 
     def text(self, text: str) -> None:
         if self.unseen and not text.isspace():
             self._end_head()
-        if not self.unseen:
-            self.flows[-1].add(unescape(text) if "&" in text else text, bool(self.count.get("pre")))
+        if not self.unseen and (not self.open or self.open[-1][2]):
+            self.flows[-1].add(unescape(text) if "&" in text else text, bool(self.places.get("pre")))
 
     def finish(self) -> str:
         while self.open:
@@ -228,9 +250,9 @@ class Page:
         return "\n".join(self.flows[0].finish())
 
 
-def visible_text(html: str) -> str:
-    """All text of a page that a browser would show."""
-    page, at, size, tag_form = Page(), 0, len(html), _TAG
+def visible_text(html: str, widest_column: int = WIDEST_COLUMN) -> str:
+    """All text of a page that a browser would show; table columns are aligned up to ``widest_column``."""
+    page, at, size, tag_form = Page(widest_column), 0, len(html), _TAG
     while at < size:
         mark = html.find("<", at)
         if mark < 0:
@@ -283,7 +305,8 @@ def text_of(html: Column) -> Column:
 def page_texts(pages: DataFrame) -> DataFrame:
     """``page_id``, ``url`` and ``text`` of every page.
 
-    A null page has a null text, an empty one an empty text.  Repeated rows are read each time,
+    A null page has a null text, an empty one an empty text; very long pages are read whole, in time
+    that grows with their length.  Repeated rows are read each time,
     other columns are ignored and an empty table gives no rows.
     """
     return pages.select("page_id", "url", text_of(F.col("html")).alias("text"))

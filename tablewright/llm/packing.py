@@ -210,7 +210,8 @@ def packed_sequences(
     cut = token_pieces(docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")), tokenizer_file, end_id, most)
     pieces = cut.select("doc_id", F.posexplode_outer("pieces").alias("piece", "of")).select("doc_id", "piece", "of.*").checkpoint()
     packs = max(1, -(-pieces.count() // PACK_PIECES))
-    dealt = pieces.withColumn("pack", F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32"), F.lit(packs)))
+    # The row's place spreads repeated rows over the packs too; the checkpoint keeps it the same.
+    dealt = pieces.withColumn("pack", F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(packs)))
     kinds = {f.name: f.dataType for f in dealt.schema}
     schema = StructType([StructField(n, kinds[n]) for n in ("doc_id", "piece", "length", "ids_crc32", "pack")]).add("sequence", IntegerType()).add("offset", LongType())
 

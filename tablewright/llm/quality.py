@@ -122,8 +122,9 @@ def judge(texts: pa.Array, rules: LineRules) -> tuple[dict[str, np.ndarray], lis
         found = lowered.find(phrase.encode())
         while found >= 0:
             line = int(np.searchsorted(starts, found, "right")) - 1
-            fails[line] = True
-            found = lowered.find(phrase.encode(), int(ends[line]))
+            whole = found + len(phrase) <= ends[line]  # a phrase may also seem to go on in the next text
+            fails[line] |= whole
+            found = lowered.find(phrase.encode(), int(ends[line]) if whole else found + 1)
 
     lost = np.bincount(row[fails], line_words[fails], n_rows).astype(np.int64)
     n_repeat = words.per_row(in_repeat)
