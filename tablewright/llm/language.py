@@ -93,9 +93,8 @@ def fit(windows: list[bytes], labels: list[str]) -> LanguageModel:
 def train(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "lang") -> LanguageModel | None:
     """A model from a bounded sample of ``labelled``; None without any label.
 
-    Each language gives at most ``SAMPLE_DOCUMENTS`` documents, picked by a hash of the id, and
-    a document at most ``SAMPLE_WINDOWS`` windows, spread over its text.  Of rows with the same id the
-    smallest text counts.
+    Each language gives at most ``SAMPLE_DOCUMENTS`` documents, picked by a hash of id and text, and
+    a document at most ``SAMPLE_WINDOWS`` windows, spread over its text.  Repeated rows count once.
     """
 
     @F.arrow_udf("array<binary>")
@@ -106,12 +105,12 @@ def train(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", l
             out.append([text[a : a + WINDOW] for a in starts[:: -(-len(starts) // SAMPLE_WINDOWS)]])
         return pa.array(out, pa.list_(pa.binary()))
 
-    rows = labelled.select(F.col(label_col).alias("label"), F.xxhash64(id_col).alias("drawn"), F.col(text_col).alias("text"))
+    rows = labelled.select(F.col(label_col).alias("label"), F.xxhash64(id_col, text_col).alias("drawn"), F.col(text_col).alias("text"))
     rows = rows.where(F.col("label").isNotNull() & F.col("text").rlike(r"\p{L}"))
     picked = rows.groupBy("label", F.pmod("drawn", F.lit(SAMPLE_DOCUMENTS)).alias("cell")).agg(F.min("drawn").alias("drawn")).select("label", "drawn")
-    # Of rows that share an id one is left before anything reaches the driver.
-    sample = rows.join(F.broadcast(picked), ["label", "drawn"]).groupBy("label", "drawn").agg(F.min("text").alias("text"))
-    found = sample.select("label", "drawn", windows("text").alias("windows")).toPandas().sort_values(["label", "drawn"])
+    # Rows of a cell that were picked together are equal; one is left before anything reaches the driver.
+    sample = rows.join(F.broadcast(picked), ["label", "drawn"]).select("label", "drawn", windows("text").alias("windows")).distinct()
+    found = sample.toPandas().sort_values(["label", "drawn"])
     pairs = [(bytes(w), label) for label, ws in zip(found["label"], found["windows"]) for w in ws]
     return fit(*map(list, zip(*pairs))) if pairs else None
 
