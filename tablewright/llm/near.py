@@ -173,18 +173,19 @@ def near_groups(docs: DataFrame, words_each: int = 5, percent: int = 80, id_col:
     sets = stored(shingle_sets(docs, words_each), "shingle-sets")
     met = stored(meetings(docs, words_each, similarity), "shingle-meetings")
 
-    @F.arrow_udf("struct<set:bigint,codes:array<bigint>,sketch:binary>")
-    def content(column: pa.Array) -> pa.Array:
-        parts = []
-        for block in blocks(column):
-            found = ShingleSets.of(block, words_each)
-            codes = pa.ListArray.from_arrays(pa.array(found.first.astype(np.int32)), pa.array(found.codes.view(np.int64)))
-            parts.append(pa.StructArray.from_arrays([pa.array(found.digests()[0]), codes, pa.array(found.sketches(), pa.binary())], names=["set", "codes", "sketch"]))
-        return pa.concat_arrays(parts)
+    def content(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block in blocks(batch.column("text")):
+                found = ShingleSets.of(block, words_each)
+                codes = pa.ListArray.from_arrays(pa.array(found.first.astype(np.int32)), pa.array(found.codes.view(np.int64)))
+                yield pa.RecordBatch.from_arrays([pa.array(found.digests()[0]), codes, pa.array(found.sketches(), pa.binary())], names=["set", "codes", "sketch"])
 
     holders = met.select("set").distinct().join(sets, "set").groupBy("set").agg(F.min("doc_id").alias("holder")).select("holder").distinct()
     held = docs.join(holders, F.col("doc_id").eqNullSafe(F.col("holder")), "left_semi")
-    contents = stored(held.select(content("text").alias("of")).select("of.*").dropDuplicates(["set"]), "shingle-contents")
+    contents = stored(held.select("text").mapInArrow(content, "set long, codes array<long>, sketch binary"), "shingle-contents")
+    # A set has one holder, and so one row, unless ids repeat or are null.
+    if not contents.groupBy("set").count().where("count > 1").isEmpty():
+        contents = stored(contents.dropDuplicates(["set"]), "shingle-contents")
 
     joined_by = lambda labels: labels.select(F.col("node").alias("a"), F.col("component").alias("b"))
     first = linked(met.where("set <> low").select(F.col("low").alias("a"), F.col("set").alias("b")).distinct(), contents, similarity).checkpoint()
