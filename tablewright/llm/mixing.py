@@ -132,11 +132,16 @@ def mix_plan(
 
 
 def taken_words(drawn: DataFrame, plan: DataFrame) -> DataFrame:
-    """``drawn`` with its source's plan and ``taken``: the words that the mix takes of each row."""
-    plan = plan.withColumnRenamed("source", "of")
+    """``drawn`` with its source's plan and ``taken``: the words that the mix takes of each row.
+
+    One source may hold most rows, so each is joined in as many parts as the shuffle has.
+    """
+    parts = int(drawn.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    plan = plan.withColumnRenamed("source", "of").withColumn("of_part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
+    drawn = drawn.withColumn("part", F.pmod(F.xxhash64("draw"), F.lit(parts)).cast("int"))
     extra = F.when(F.col("draw") < F.col("stop"), F.col("size")).when(F.col("draw") == F.col("stop"), F.least("rest", "size")).otherwise(0)
-    joined = drawn.join(plan, F.col("source").eqNullSafe(F.col("of")))
-    return joined.withColumn("taken", (F.col("epochs") * F.col("size") + extra).cast("long")).drop("of")
+    joined = drawn.join(plan, F.col("source").eqNullSafe(F.col("of")) & (F.col("part") == F.col("of_part")))
+    return joined.withColumn("taken", (F.col("epochs") * F.col("size") + extra).cast("long")).drop("of", "part", "of_part")
 
 
 def mixed_sizes(docs: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
