@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.operators import audit as A
+from tablewright.operators import repair as R
 from tablewright.operators import snapshots as S
-from tablewright.session import new_output_path
+from tablewright.session import ensure_checkpoint_dir, new_output_path
 from tablewright.sinks.versions import write_version
 from tablewright.sources.tables import read_table
 
@@ -23,6 +24,8 @@ VOLUME_LOAD_COLUMNS = ["FILE_DATE", "FROM_DB_DATE", "TO_DB_DATE"]
 # The last two weekly loads, compared by the load audit.
 PREVIOUS_LOAD = "2024-12-18"
 LATEST_LOAD = "2024-12-25"
+# The month whose changes to employees were faulty, its end excluded.
+FAULTY_PERIOD = ("2024-03-01 00:00:00", "2024-04-01 00:00:00")
 
 
 def _snapshots(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
@@ -131,9 +134,9 @@ def volume_revision_history(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _history(spark: SparkSession, folder: str, null_safe: bool) -> DataFrame:
+def _version_log(versions: DataFrame, null_safe: bool = False) -> DataFrame:
     return A.history_changes(
-        read_table(spark, folder, "employee_versions"),
+        versions,
         EMPLOYEE_KEY,
         order_by=["changed_at", "version_id"],
         columns=EMPLOYEE_WATCHED,
@@ -145,12 +148,12 @@ def _history(spark: SparkSession, folder: str, null_safe: bool) -> DataFrame:
 
 def employee_history_changes(spark: SparkSession, folder: str) -> DataFrame:
     """The audit log rebuilt from the employee version history."""
-    return _history(spark, folder, null_safe=False)
+    return _version_log(read_table(spark, folder, "employee_versions"))
 
 
 def employee_history_changes_null_safe(spark: SparkSession, folder: str) -> DataFrame:
     """The rebuilt audit log, also logging values set to or from null."""
-    return _history(spark, folder, null_safe=True)
+    return _version_log(read_table(spark, folder, "employee_versions"), null_safe=True)
 
 
 def feed_field_changes(spark: SparkSession, folder: str) -> DataFrame:
@@ -180,6 +183,33 @@ def employee_unlogged_changes(spark: SparkSession, folder: str) -> DataFrame:
     return S.unlogged_changes(*_snapshots(spark, folder), "id", EMPLOYEE_WATCHED)
 
 
+def employee_change_undo(spark: SparkSession, folder: str, snapshots: str | None = None, log: str | None = None) -> DataFrame:
+    """Employees without the changes of one faulty month; what was changed again later stays.
+
+    The result is the newest version of ``snapshots``; every corrected field is appended to ``log``.
+    """
+    ensure_checkpoint_dir(spark)
+    versions = read_table(spark, folder, "employee_versions")
+    undone = R.undo_period(versions, EMPLOYEE_KEY, "changed_at", "version_id", EMPLOYEE_WATCHED, *FAULTY_PERIOD)
+    images = undone.select(*[F.struct("id", f"{c}.*").alias(c) for c in ("newest", "corrected")]).checkpoint()
+    stored = write_version(images.select("corrected.*"), snapshots or new_output_path(spark, "undone_changes"))
+    corrections = A.image_changes(images, "newest", "corrected", EMPLOYEE_KEY, EMPLOYEE_WATCHED, null_safe=True)
+    A.append_audit_log(corrections, log or new_output_path(spark, "audit_log"))
+    return spark.read.parquet(stored)
+
+
+def employee_audit_repair(spark: SparkSession, folder: str, logs: str | None = None) -> DataFrame:
+    """What to remove from and add to an audit log that was written as versions arrived, some of them late.
+
+    The repaired log is stored as the newest version of ``logs``.
+    """
+    versions = read_table(spark, folder, "employee_versions")
+    written = _version_log(R.taken_on_arrival(versions, EMPLOYEE_KEY, "loaded_at", "changed_at", "version_id"))
+    repairs = R.log_repairs(written, _version_log(versions))
+    write_version(R.repaired_log(written, repairs), logs or new_output_path(spark, "repaired_log"))
+    return repairs
+
+
 _SNAPSHOT_PAIRS = """
 WITH j AS (
   SELECT b.id, b.name AS o_name, a.name AS n_name, b.salary AS o_salary, a.salary AS n_salary,
@@ -417,3 +447,38 @@ SELECT 'moved' AS change, * FROM m
 UNION ALL SELECT 'deleted', id, NULL, name, salary, gender, department_id FROM g WHERE id NOT IN (SELECT old_id FROM m)
 UNION ALL SELECT 'inserted', NULL, id, name, salary, gender, department_id FROM c WHERE id NOT IN (SELECT new_id FROM m)
 """
+
+# Each field's newest value, or that from before its first change in the faulty month if its last change lies there.
+EMPLOYEE_CHANGE_UNDO_SQL = (
+    """
+WITH v AS (
+  SELECT *, lag(true) OVER w AS has_prev, lag(name) OVER w AS o_name, lag(salary) OVER w AS o_salary,
+    lag(gender) OVER w AS o_gender, lag(department_id) OVER w AS o_department_id,
+    changed_at >= TIMESTAMP '2024-03-01 00:00:00' AND changed_at < TIMESTAMP '2024-04-01 00:00:00' AS faulty
+  FROM (SELECT DISTINCT * FROM employee_versions)
+  WINDOW w AS (PARTITION BY id ORDER BY changed_at, version_id)
+)
+SELECT id, """
+    + ", ".join(
+        f"""
+  CASE WHEN last(faulty ORDER BY changed_at, version_id) FILTER (WHERE has_prev AND {c} IS DISTINCT FROM o_{c})
+    THEN first(o_{c} ORDER BY changed_at, version_id) FILTER (WHERE has_prev AND {c} IS DISTINCT FROM o_{c} AND faulty)
+    ELSE last({c} ORDER BY changed_at, version_id) END AS {c}"""
+        for c in EMPLOYEE_WATCHED
+    )
+    + " FROM v GROUP BY id"
+)
+
+# Entries that only the log of versions taken on arrival holds, and those that only the true log holds.
+EMPLOYEE_AUDIT_REPAIR_SQL = f"""
+WITH arrived AS (
+  SELECT *, max(row(changed_at, version_id)) OVER (
+    PARTITION BY id ORDER BY loaded_at, version_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS newest
+  FROM (SELECT DISTINCT * FROM employee_versions)
+),
+taken AS (SELECT * FROM arrived WHERE newest IS NULL OR row(changed_at, version_id) > newest),
+written AS ({EMPLOYEE_HISTORY_CHANGES_SQL.replace("employee_versions", "taken")}),
+correct AS ({EMPLOYEE_HISTORY_CHANGES_SQL})
+SELECT 'remove' AS action, * FROM (SELECT * FROM written EXCEPT SELECT * FROM correct)
+UNION ALL SELECT 'add', * FROM (SELECT * FROM correct EXCEPT SELECT * FROM written)
+"""
