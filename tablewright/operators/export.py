@@ -20,6 +20,10 @@ from tablewright.plans.partitioning import spread
 
 DEFAULT_CHUNK_SIZE = 2000
 
+# A document holds a whole chunk.  Writers buffer a row group and readers load up to 4,096 rows of one
+# at a time, so document tables have few documents in each.
+DOCUMENT_OPTIONS = {"parquet.block.row.count.limit": 16}
+
 
 def select_rows(df: DataFrame, where: Column | None = None, order_by: Sequence | None = None, limit: int | None = None) -> DataFrame:
     """Rows to export: an optional filter, order and limit (an ordered limit is a top-k)."""
@@ -152,4 +156,4 @@ def documents(chunks: DataFrame) -> DataFrame:
 
 def append_documents(chunks: DataFrame, path: str) -> None:
     """Append parsed chunks to the document table; the first append creates it."""
-    documents(chunks).write.mode("append").parquet(path)
+    documents(chunks).write.mode("append").options(**DOCUMENT_OPTIONS).parquet(path)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tablewright.operators import mapping as M
 from tablewright.operators.export import append_documents
+from tablewright.sinks.parquet import row_group_layout
 
 PLAIN = f"table_name string, batch_id string, batch_run_id string, mapping {M.MAPPING_TYPE}"
 # Made-up dictionary: names with spaces and quotes, a null member, an empty and a null mapping.
@@ -56,3 +57,10 @@ def test_documents_return_as_their_rows(spark, scratch, form):
     back = M.import_documents(spark.read.parquet(f"{scratch}/documents"), dictionary, "t", df.schema)
     assert back.columns == ["batch_id", "batch_run_id", *df.columns]
     assert sorted(map(tuple, back.collect()), key=repr) == sorted((('B "1"', "R1", *r[:5], None) for r in rows), key=repr)
+
+
+def test_a_row_group_holds_few_documents(spark, scratch):
+    chunks = spark.range(100, numPartitions=1).select(F.format_string('[{"id":%d}]', "id").alias("payload"))
+    append_documents(chunks, f"{scratch}/documents")
+    groups = row_group_layout(spark, f"{scratch}/documents").collect()
+    assert sum(g.row_count for g in groups) == 100 and max(g.row_count for g in groups) <= 16
