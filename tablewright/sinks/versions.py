@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime
 import uuid
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -27,10 +28,10 @@ def committed(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(marker))
 
 
-def write_once(df: DataFrame, path: str) -> bool:
+def write_once(df: DataFrame, path: str, options: Mapping[str, object] | None = None) -> bool:
     """Write ``df`` to ``path`` unless an earlier attempt already committed there.
 
-    Returns whether it wrote.  A replayed micro-batch finds its committed folder and skips it.
+    ``options`` go to Spark's Parquet writer.  Returns whether it wrote.  A replayed micro-batch finds its committed folder and skips it.
     Every attempt writes into a folder of its own below ``_attempts``, which Spark's readers pass
     over, and moves there when it is complete; so what a failed attempt leaves is never read.
     """
@@ -39,7 +40,7 @@ def write_once(df: DataFrame, path: str) -> bool:
         return False
     table, _, name = path.rstrip("/").rpartition("/")
     attempt = f"{table}/_attempts/{name}-{uuid.uuid4().hex[:12]}"
-    df.write.parquet(attempt)
+    df.write.options(**(options or {})).parquet(attempt)
     fs, target = _fs(spark, path)
     if fs.exists(target) or not fs.rename(_fs(spark, attempt)[1], target):
         raise FileExistsError(f"{path} holds files of an unfinished write")

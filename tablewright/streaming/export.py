@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.operators.export import DEFAULT_CHUNK_SIZE, row_chunks
+from tablewright.operators.export import DEFAULT_CHUNK_SIZE, DOCUMENT_OPTIONS, row_chunks
 from tablewright.sinks.versions import write_once
 from tablewright.streaming.runner import start
 
@@ -21,7 +21,7 @@ def chunk_writer(path: str, order_col: str, size: int = DEFAULT_CHUNK_SIZE):
     def write(batch: DataFrame, batch_id: int) -> None:
         chunks = row_chunks(batch, order_col, size)
         docs = chunks.select("chunk_id", "record_count", F.parse_json("payload").alias("raw_data"))
-        write_once(docs, f"{path}/epoch={batch_id}")
+        write_once(docs, f"{path}/epoch={batch_id}", DOCUMENT_OPTIONS)
 
     return write
 

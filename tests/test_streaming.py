@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tablewright.jobs.streaming import upsert_stream_audit
 from tablewright.operators import audit as A
 from tablewright.operators import profile as P
+from tablewright.sinks.parquet import row_group_layout
 from tablewright.streaming.audit import feed_changes, read_upsert_log, start_upsert_audit
 from tablewright.streaming.csv import stream_csv_strings
 from tablewright.streaming.export import start_json_export
@@ -141,3 +142,11 @@ def test_json_stream_export(spark, sf001, scratch):
     assert docs.agg(F.sum("record_count")).first()[0] == volume.count()
     assert docs.select("epoch").distinct().count() == 2
     assert docs.where(F.col("record_count") > 2000).count() == 0
+
+
+def test_a_row_group_of_streamed_documents_is_small(spark, scratch):
+    spark.range(200).write.parquet(f"{scratch}/in")
+    stream = spark.readStream.schema("id long").parquet(f"{scratch}/in")
+    run_to_end(start_json_export(stream, f"{scratch}/docs", f"{scratch}/cp", "id", size=1))
+    groups = row_group_layout(spark, f"{scratch}/docs").collect()
+    assert sum(g.row_count for g in groups) == 200 and max(g.row_count for g in groups) <= 16
