@@ -34,6 +34,8 @@ def _as_column(c) -> Column:
 
 # Target bytes per range.
 RANGE_BYTES = 128 * 1024 * 1024
+# Most starts of groups that are sent to every executor.
+BROADCAST_STARTS = 100_000
 
 
 def _range_count(df: DataFrame, partitions: int | None) -> int:
@@ -91,6 +93,11 @@ def number_rows(
     Rows equal in every order column take consecutive numbers in an arbitrary order.  For
     ``computed`` see ``ranged``.
     """
+    return _numbered(df, order, partitions, name, computed).drop(_PART)
+
+
+def _numbered(df: DataFrame, order: Sequence, partitions: int | None, name: str, computed: Mapping[str, Column] | None) -> DataFrame:
+    """``number_rows`` with each row's range."""
     local = ranged(df, order, partitions, computed)
     spark = df.sparkSession
     offsets, start = [], 0
@@ -102,7 +109,7 @@ def number_rows(
     numbered = local.join(F.broadcast(starts), _PART).withColumn(
         name, F.col("_range_start") + F.col(_IDX) + F.lit(1)
     )
-    return numbered.drop(_PART, _IDX, _TIE, "_range_start")
+    return numbered.drop(_IDX, _TIE, "_range_start")
 
 
 def number_within(
@@ -116,12 +123,17 @@ def number_within(
     """Adds ``name``: 1 to n in the order of ``order`` within each value of ``group``.
 
     All groups are numbered in one global order, from which each group's start is taken off; so a
-    group that holds most of the table is still sorted by many tasks.
+    group that holds most of the table is still sorted by many tasks.  The starts are joined by range
+    and group, or broadcast if they are few, so no task reads a whole group either.
     """
-    numbered = number_rows(df, [group, *order], partitions, name, computed)
-    starts = numbered.groupBy(F.col(group).alias("_group")).agg(F.min(name).alias("_start"))
-    joined = numbered.join(starts, F.col(group).eqNullSafe(F.col("_group")))
-    return joined.withColumn(name, F.col(name) - F.col("_start") + 1).drop("_group", "_start")
+    numbered = _numbered(df, [group, *order], partitions, name, computed)
+    parts = numbered.groupBy(F.col(_PART).alias("_in"), F.col(group).alias("_group")).agg(F.min(name).alias("_first")).checkpoint()
+    firsts = parts.groupBy(F.col("_group").alias("_of")).agg(F.min("_first").alias("_start"))
+    starts = parts.join(firsts, F.col("_group").eqNullSafe(F.col("_of"))).select("_in", "_group", "_start")
+    if parts.count() <= BROADCAST_STARTS:
+        starts = F.broadcast(starts)
+    joined = numbered.join(starts, (F.col(_PART) == F.col("_in")) & F.col(group).eqNullSafe(F.col("_group")))
+    return joined.withColumn(name, F.col(name) - F.col("_start") + 1).drop(_PART, "_in", "_group", "_start")
 
 
 def beside(local: DataFrame, carry: Sequence[str], prefix: str, step: int) -> DataFrame:

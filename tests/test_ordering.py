@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
+from tablewright.plans import ordering
 from tablewright.plans.ordering import number_rows, with_previous
 
 
@@ -61,3 +63,17 @@ def test_history_plan_has_no_single_partition(spark):
     plan = changes._jdf.queryExecution().executedPlan().toString()
     assert "SinglePartition" not in plan
     assert changes.count() == 57
+
+
+@pytest.mark.parametrize("few", [100_000, 0])
+def test_number_within_moves_no_group_to_one_task(spark, monkeypatch, few):
+    monkeypatch.setattr(ordering, "BROADCAST_STARTS", few)
+    rows = [(None if i % 10 == 1 else "b" if i % 10 == 2 else "a", i) for i in range(1000)]
+    numbered = ordering.number_within(spark.createDataFrame(rows, "g string, v long"), "g", ["v"], partitions=6)
+    assert numbered.columns == ["g", "v", "row_num"]
+    if few:  # otherwise Spark may put so few shuffled rows together
+        assert numbered.where("g = 'a'").select(F.spark_partition_id()).distinct().count() > 1
+    seen = {}
+    for g, v in sorted(rows, key=lambda r: r[1]):
+        seen.setdefault(g, []).append(v)
+    assert sorted(map(tuple, numbered.collect()), key=str) == sorted(((g, v, i + 1) for g, vs in seen.items() for i, v in enumerate(vs)), key=str)
