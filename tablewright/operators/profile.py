@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tablewright.functions.names import col, column_subsets, combination_label
+from tablewright.operators.tuples import anchored_counts, anchors
 from tablewright.functions.values import countable
 from tablewright.plans.partitioning import spread
 from tablewright.sinks.versions import read_latest, write_version
@@ -178,9 +179,10 @@ def combination_counts(
 
     Single columns are counted first.  A column whose values are all different makes the
     tuples of every subset holding it all different too, so such a subset's count is its
-    number of complete rows, a plain count.  The remaining subsets are counted in batches of
-    ``sets_per_scan`` per scan.  With a key column, about half of the subsets need no expansion
-    and no shuffle of their tuples; without one, nothing extra is shuffled.
+    number of complete rows, a plain count.  Subsets with a column of many values are counted
+    where its equal values meet (see ``tuples``), which moves each row once for such a column, not
+    once for each subset.  The remaining subsets have few tuples, which are combined before
+    they move; they are counted in batches of ``sets_per_scan`` per scan.
     """
     values = _countable_columns(df, columns)
     subsets = list(column_subsets(values, max_size, max_combinations))
@@ -224,6 +226,13 @@ def combination_counts(
     if keyed:
         row = table.agg(*[complete(s).alias(f"_n{j}") for j, s in enumerate(keyed)]).first()
         counts.update({s: row[f"_n{j}"] for j, s in enumerate(keyed)})
+    chosen = anchors(table, {f"_c{i}": counts[n,] for i, n in enumerate(names)})
+    if chosen:
+        place = {n: f"_c{i}" for i, n in enumerate(names)}
+        wide = {s: tuple(place[n] for n in s) for s in rest if any(place[n] in chosen for n in s)}
+        found = anchored_counts(table, list(wide.values()), chosen)
+        counts.update({s: found[cells] for s, cells in wide.items()})
+        rest = [s for s in rest if s not in wide]
     if rest:
         found = {r["i"]: r["n"] for r in _union(distinct_branches(table, rest)).collect()}
         counts.update({s: found[j] for j, s in enumerate(rest)})

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import itertools
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
 from oracle import assert_same
 from tablewright.jobs import profile as jobs
 from tablewright.operators import profile as P
+from tablewright.operators import tuples
 
 # Made-up rows: three columns, the third always null, with repeated and partly null tuples.
 ABC_ROWS = [(1, "x", None), (1, "y", None), (2, None, None), (2, "x", None), (None, "x", None), (1, "x", None)]
@@ -187,3 +191,21 @@ def test_estimates_of_an_empty_table(spark):
     nothing = spark.createDataFrame([], ABC_SCHEMA)
     assert sorted(map(tuple, P.approx_column_counts(nothing).collect())) == [("a", 0.0, 0), ("b", 0.0, 0), ("c", 0.0, 0)]
     assert {r.distinct_estimate for r in P.approx_combination_counts(nothing).collect()} == {0.0}
+
+
+def test_tuples_are_counted_where_equal_values_meet(spark, monkeypatch):
+    rng = random.Random(5)
+    pick = lambda n: None if rng.random() < 0.1 else rng.randrange(n)
+    rows = [(pick(300), None if i % 7 == 0 else f"t{pick(60)}", pick(3), 1 if i % 3 == 0 else pick(200)) for i in range(400)]
+    df = spark.createDataFrame(rows + rows[:50], "a long, b string, c int, d long")
+    expected = {
+        ", ".join("abcd"[i] for i in s): len({tuple(r[i] for i in s) for r in rows if all(r[i] is not None for i in s)})
+        for n in range(1, 5)
+        for s in itertools.combinations(range(4), n)
+    }
+    for name, value in {"ANCHOR_VALUES": 50, "PART_ROWS": 100, "COMMON_ROWS": 60}.items():
+        monkeypatch.setattr(tuples, name, value)
+    dealt = []
+    monkeypatch.setattr(P, "anchored_counts", lambda df, subsets, chosen: dealt.extend(subsets) or tuples.anchored_counts(df, subsets, chosen))
+    assert {r.combination_name: r.distinct_count for r in P.combination_counts(df).collect()} == expected
+    assert len(dealt) == 11  # all subsets of several columns hold one with many values
