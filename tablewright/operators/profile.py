@@ -14,6 +14,7 @@ expansion per row stays bounded however many subsets a table has.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -191,7 +192,8 @@ def combination_counts(
         return spark.createDataFrame([], COMBINATION_SCHEMA)
     names = list(values)
     table = spread(df.select(*[c.alias(f"_c{i}") for i, c in enumerate(values.values())]))
-    cell = {n: F.col(f"_c{i}") for i, n in enumerate(names)}
+    place = {n: f"_c{i}" for i, n in enumerate(names)}
+    cell = {n: F.col(c) for n, c in place.items()}
 
     def complete(subset):
         present = cell[subset[0]].isNotNull()
@@ -199,21 +201,9 @@ def combination_counts(
             present = present & cell[n].isNotNull()
         return F.count(F.when(present, F.lit(1)))
 
-    def distinct_branches(source: DataFrame, chosen):
-        """A branch per batch of distinct counts; rows of (index in chosen, count)."""
-        branches = []
-        for start in range(0, len(chosen), sets_per_scan):
-            batch = chosen[start : start + sets_per_scan]
-            aggs = [F.count_distinct(*[cell[n] for n in s]).alias(f"_d{j}") for j, s in enumerate(batch)]
-            entries = F.array(
-                *[F.struct(F.lit(start + j).alias("i"), F.col(f"_d{j}").alias("n")) for j in range(len(batch))]
-            )
-            branches.append(source.agg(*aggs).select(F.inline(entries)))
-        return branches
-
     everything = [s for _, _, s in subsets]
     singles = [s for s in everything if len(s) == 1]
-    first = distinct_branches(table, singles)
+    first = _distinct_branches(table, [(place[s[0]],) for s in singles], sets_per_scan)
     plain = F.array(*[F.struct(F.lit(-1 - j).alias("i"), F.col(f"_n{j}").alias("n")) for j in range(len(singles))])
     first.append(table.agg(*[complete(s).alias(f"_n{j}") for j, s in enumerate(singles)]).select(F.inline(plain)))
     found = {r["i"]: r["n"] for r in _union(first).collect()}
@@ -226,20 +216,34 @@ def combination_counts(
     if keyed:
         row = table.agg(*[complete(s).alias(f"_n{j}") for j, s in enumerate(keyed)]).first()
         counts.update({s: row[f"_n{j}"] for j, s in enumerate(keyed)})
-    chosen = anchors(table, {f"_c{i}": counts[n,] for i, n in enumerate(names)})
-    if chosen:
-        place = {n: f"_c{i}" for i, n in enumerate(names)}
-        wide = {s: tuple(place[n] for n in s) for s in rest if any(place[n] in chosen for n in s)}
-        found = anchored_counts(table, list(wide.values()), chosen)
-        counts.update({s: found[cells] for s, cells in wide.items()})
-        rest = [s for s in rest if s not in wide]
-    if rest:
-        found = {r["i"]: r["n"] for r in _union(distinct_branches(table, rest)).collect()}
-        counts.update({s: found[j] for j, s in enumerate(rest)})
+    found = _tuple_counts(table, [tuple(place[n] for n in s) for s in rest], {place[n]: counts[n,] for n in names}, sets_per_scan)
+    counts.update(zip(rest, found))
     result = [(pos, size, combination_label(s), counts[s]) for pos, size, s in subsets]
     return spark.createDataFrame(result, COMBINATION_SCHEMA)
 
 
+def _distinct_branches(table: DataFrame, subsets: Sequence[tuple[str, ...]], sets_per_scan: int) -> list[DataFrame]:
+    """A branch per batch of distinct counts; rows of ``i`` (the place in ``subsets``) and ``n``."""
+    branches = []
+    for start in range(0, len(subsets), sets_per_scan):
+        batch = subsets[start : start + sets_per_scan]
+        aggs = [F.count_distinct(*s).alias(f"_d{j}") for j, s in enumerate(batch)]
+        entries = F.array(*[F.struct(F.lit(start + j).alias("i"), F.col(f"_d{j}").alias("n")) for j in range(len(batch))])
+        branches.append(table.agg(*aggs).select(F.inline(entries)))
+    return branches
+
+
+def _tuple_counts(table: DataFrame, subsets: list[tuple[str, ...]], distinct: dict[str, int], sets_per_scan: int = 32) -> list[int]:
+    """The number of different tuples of each subset; ``distinct`` has that of each column of ``table``."""
+    chosen = anchors(table, distinct)
+    wide = [s for s in subsets if set(chosen).intersection(s)]
+    counts = anchored_counts(table, wide, chosen) if wide else {}
+    narrow = [s for s in subsets if s not in counts]
+    if narrow:
+        counts |= {narrow[r["i"]]: r["n"] for r in _union(_distinct_branches(table, narrow, sets_per_scan)).collect()}
+    return [counts[s] for s in subsets]
+
+
 def _union(parts: list[DataFrame]) -> DataFrame:
     out = parts[0]
     for p in parts[1:]:
@@ -288,46 +292,33 @@ def candidate_keys(df: DataFrame, columns: Sequence[str] | None = None, max_size
     """Minimal column subsets of at most ``max_size`` columns that identify every row.
 
     A subset is a key when its distinct tuple count (rows with a null in it skipped) equals the
-    row count.  Subsets are examined one size at a time, each size in one aggregate; columns
-    holding a null, and supersets of keys already found, are never counted.
+    row count.  A repeated row rules out every subset, so rows are compared whole first.  Then
+    subsets are examined one size at a time; columns holding a null, and supersets of keys already
+    found, are never counted.
     """
     values = _countable_columns(df, columns)
     names = list(values)
     spark = df.sparkSession
-    df = spread(df)
-    level1 = df.agg(
+    table = spread(df.select(*[c.alias(f"_c{i}") for i, c in enumerate(values.values())]))
+    level1 = table.agg(
         F.count(F.lit(1)).alias("_total"),
-        *[F.count(values[n]).alias(f"_n{i}") for i, n in enumerate(names)],
-        *[F.count_distinct(values[n]).alias(f"_d{i}") for i, n in enumerate(names)],
+        *[F.count(c).alias(f"_n{i}") for i, c in enumerate(table.columns)],
+        *[F.count_distinct(c).alias(f"_d{i}") for i, c in enumerate(table.columns)],
     ).first()
     total = level1["_total"]
     keys: list[tuple[str, ...]] = []
     if total > 0:
         usable = [n for i, n in enumerate(names) if level1[f"_n{i}"] == total]
         keys = [(n,) for i, n in enumerate(names) if n in usable and level1[f"_d{i}"] == total]
-        from itertools import combinations
-
+        place = {n: f"_c{i}" for i, n in enumerate(names)}
+        distinct = {place[n]: level1[f"_d{names.index(n)}"] for n in usable}
+        if not keys and not table.groupBy(*table.columns).count().where("count > 1").isEmpty():
+            usable = []
         for size in range(2, max_size + 1):
-            pending = [
-                s
-                for s in combinations(usable, size)
-                if not any(set(k) <= set(s) for k in keys)
-            ]
-            if not pending:
-                continue
-            # One job per size: a branch per batch of 32 subsets, (index, count) rows out.
-            branches = []
-            for start in range(0, len(pending), 32):
-                batch = pending[start : start + 32]
-                aggs = [F.count_distinct(*[values[n] for n in s]).alias(f"_s{j}") for j, s in enumerate(batch)]
-                entries = F.array(
-                    *[F.struct(F.lit(start + j).alias("i"), F.col(f"_s{j}").alias("n")) for j in range(len(batch))]
-                )
-                branches.append(df.agg(*aggs).select(F.inline(entries)))
-            job = branches[0]
-            for b in branches[1:]:
-                job = job.unionByName(b)
-            keys += [pending[r["i"]] for r in job.collect() if r["n"] == total]
+            pending = [s for s in combinations(usable, size) if not any(set(k) <= set(s) for k in keys)]
+            if pending:
+                found = _tuple_counts(table.select(*distinct), [tuple(place[n] for n in s) for s in pending], distinct)
+                keys += [s for s, n in zip(pending, found) if n == total]
     order = {n: i for i, n in enumerate(names)}
     keys.sort(key=lambda s: (len(s), [order[n] for n in s]))
     return spark.createDataFrame(

@@ -209,3 +209,10 @@ def test_tuples_are_counted_where_equal_values_meet(spark, monkeypatch):
     monkeypatch.setattr(P, "anchored_counts", lambda df, subsets, chosen: dealt.extend(subsets) or tuples.anchored_counts(df, subsets, chosen))
     assert {r.combination_name: r.distinct_count for r in P.combination_counts(df).collect()} == expected
     assert len(dealt) == 11  # all subsets of several columns hold one with many values
+
+
+def test_a_repeated_row_ends_the_search_for_keys(spark, monkeypatch):
+    df = spark.createDataFrame([(i // 10, i % 10, i % 7) for i in range(100)], "a int, b int, c int")
+    assert [r.combination_name for r in P.candidate_keys(df).collect()] == ["a, b"]
+    monkeypatch.setattr(P, "_tuple_counts", None)
+    assert P.candidate_keys(df.union(df.limit(1))).isEmpty()
