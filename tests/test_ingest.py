@@ -120,6 +120,15 @@ def test_single_file_and_existing_target(spark, scratch):
         W.write_parquet(df, f"{scratch}/one")
 
 
+def test_single_file_takes_no_shuffled_rows(spark, scratch, monkeypatch):
+    df = spark.range(1000, numPartitions=4).selectExpr("id", "if(id % 3 = 0, null, concat('é ', id)) AS text")
+    monkeypatch.setattr(type(df), "repartition", None)
+    for name, rows in {"all": df, "none": df.where("id < 0")}.items():
+        W.write_parquet(rows, f"{scratch}/{name}", single_file=True)
+        assert len([f for f in os.listdir(f"{scratch}/{name}") if f.endswith(".parquet")]) == 1
+        assert sorted(spark.read.parquet(f"{scratch}/{name}").collect()) == sorted(rows.collect())
+
+
 def test_row_groups(spark, scratch):
     df = spark.range(12000).coalesce(1).withColumn("s", F.col("id").cast("string"))
     W.write_parquet(df, f"{scratch}/rg", compression="snappy", row_group_rows=5000)
