@@ -4,8 +4,9 @@ Sets of word shingles that are similar share a block of their sketches (see ``sh
 documents meet on blocks.  Blocks that one set alone has are dropped while they stream by.
 What meets is compared in two steps, because near copies of one text meet in all pairs:
 
-1. Every set is compared with the smallest one of each of its blocks.  That joins most of a
-   group of near copies with one comparison for each copy and block.
+1. Every set is compared with the smallest one of each of its blocks: first with the one that
+   it shares most blocks with, which joins most of a group of near copies with one comparison
+   for each copy, then with those that are still in other components.
 2. Where a block still holds sets of several components, their sketches are compared.  Pairs
    that differ in no more bits than similar sets may differ in shingles are candidates.  Each
    block first names just enough of them to connect all, the closest ones, to be compared in
@@ -109,6 +110,30 @@ def linked(pairs: DataFrame, contents: DataFrame, similarity: Similarity) -> Dat
     return joined.where(fits).where(similar("codes_a", "codes_b")).select("a", "b")
 
 
+def joined_by(labels: DataFrame) -> DataFrame:
+    """Edges ``a``, ``b`` that join what the labels say is joined."""
+    return labels.select(F.col("node").alias("a"), F.col("component").alias("b"))
+
+
+def smallest_compared(met: DataFrame, contents: DataFrame, similarity: Similarity) -> DataFrame:
+    """Components after every set has been compared with the smallest one of each of its keys.
+
+    Comparing moves whole sets, so pairs that are in one component by then are left out.
+    """
+    pairs = met.where("set <> low").groupBy(F.col("low").alias("a"), F.col("set").alias("b")).agg(F.count("*").alias("keys"))
+    closest = pairs.groupBy("b").agg(F.max_by("a", F.struct("keys", "a")).alias("a")).select("a", "b")
+    labels = components(stored(linked(closest, contents, similarity), "shingle-links"))
+    of = lambda name: labels.select(F.col("node").alias(name), F.col("component").alias(f"of_{name}"))
+    apart = (
+        pairs.join(closest, ["a", "b"], "left_anti")
+        .join(of("a"), "a", "left")
+        .join(of("b"), "b", "left")
+        .where(F.coalesce("of_a", "a") != F.coalesce("of_b", "b"))
+    )
+    more = stored(linked(apart.select("a", "b"), contents, similarity), "shingle-links")
+    return labels if more.isEmpty() else components(joined_by(labels).union(more))
+
+
 def unsettled_pairs(met: DataFrame, contents: DataFrame, labels: DataFrame, similarity: Similarity, connecting: bool) -> DataFrame:
     """``key``, ``a`` and ``b``: pairs of different components with close sketches and a common key.
 
@@ -187,17 +212,15 @@ def near_groups(docs: DataFrame, words_each: int = 5, percent: int = 80, id_col:
     if not contents.groupBy("set").count().where("count > 1").isEmpty():
         contents = stored(contents.dropDuplicates(["set"]), "shingle-contents")
 
-    joined_by = lambda labels: labels.select(F.col("node").alias("a"), F.col("component").alias("b"))
-    first = linked(met.where("set <> low").select(F.col("low").alias("a"), F.col("set").alias("b")).distinct(), contents, similarity).checkpoint()
-    labels = components(first)
+    labels = smallest_compared(met, contents, similarity)
     tried = stored(unsettled_pairs(met, contents, labels, similarity, connecting=True), "shingle-candidates")
-    second = linked(tried.select("a", "b").distinct(), contents, similarity).checkpoint()
+    second = stored(linked(tried.select("a", "b").distinct(), contents, similarity), "shingle-links")
     if not second.isEmpty():
         labels = components(joined_by(labels).union(second))
     doubtful = tried.join(second, ["a", "b"], "left_anti").select("key").distinct().checkpoint()
     if not doubtful.isEmpty():
         apart = unsettled_pairs(met.join(doubtful, "key", "left_semi"), contents, labels, similarity, connecting=False)
-        third = linked(apart.select("a", "b").distinct(), contents, similarity).checkpoint()
+        third = stored(linked(apart.select("a", "b").distinct(), contents, similarity), "shingle-links")
         if not third.isEmpty():
             labels = components(joined_by(labels).union(third))
 
