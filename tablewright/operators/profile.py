@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tablewright.functions.names import col, column_subsets, combination_label
-from tablewright.operators.tuples import anchored_counts, anchors
+from tablewright.operators.tuples import anchored_counts, anchors, numbered_counts
 from tablewright.functions.values import countable
 from tablewright.plans.partitioning import spread
 from tablewright.sinks.versions import read_latest, write_version
@@ -182,8 +182,9 @@ def combination_counts(
     tuples of every subset holding it all different too, so such a subset's count is its
     number of complete rows, a plain count.  Subsets with a column of many values are counted
     where its equal values meet (see ``tuples``), which moves each row once for such a column, not
-    once for each subset.  The remaining subsets have few tuples, which are combined before
-    they move; they are counted in batches of ``sets_per_scan`` per scan.
+    once for each subset.  The remaining subsets have few tuples, which tasks combine before
+    they move.  Values of types that can't be numbered, and subsets with too many possible
+    tuples, are counted by Spark in batches of ``sets_per_scan`` per scan.
     """
     values = _countable_columns(df, columns)
     subsets = list(column_subsets(values, max_size, max_combinations))
@@ -238,6 +239,7 @@ def _tuple_counts(table: DataFrame, subsets: list[tuple[str, ...]], distinct: di
     chosen = anchors(table, distinct)
     wide = [s for s in subsets if set(chosen).intersection(s)]
     counts = anchored_counts(table, wide, chosen) if wide else {}
+    counts |= numbered_counts(table, [s for s in subsets if s not in counts], distinct)
     narrow = [s for s in subsets if s not in counts]
     if narrow:
         counts |= {narrow[r["i"]]: r["n"] for r in _union(_distinct_branches(table, narrow, sets_per_scan)).collect()}

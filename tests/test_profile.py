@@ -216,3 +216,10 @@ def test_a_repeated_row_ends_the_search_for_keys(spark, monkeypatch):
     assert [r.combination_name for r in P.candidate_keys(df).collect()] == ["a, b"]
     monkeypatch.setattr(P, "_tuple_counts", None)
     assert P.candidate_keys(df.union(df.limit(1))).isEmpty()
+
+
+def test_tuples_of_few_values_are_numbered(spark, monkeypatch):
+    monkeypatch.setattr(P, "_distinct_branches", lambda table, subsets, n, f=P._distinct_branches: f(table, [s for s in subsets if len(s) == 1], n))
+    rows = [(i % 3, "xyz"[i % 2], None if i % 5 else i % 4) for i in range(90)]
+    found = P.combination_counts(spark.createDataFrame(rows, "a int, b string, c int")).collect()
+    assert {r.combination_name: r.distinct_count for r in found if r.size > 1} == {"a, b": 6, "a, c": 12, "b, c": 4, "a, b, c": 12}
